@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablekit.functions.text import tokenize
 from tablekit.operators.aggregates import token_counts
 from tablekit.operators.custom import flat_map_rows
-from tablekit.plans.receipts import _TOKENS_SQL
+from tablekit.plans.receipts import TOKENS_SQL
 from tablekit.sources.tables import load_table
 from tablekit.sources.text import read_lines
 
@@ -29,9 +29,9 @@ STUDENT_TOKENS = 1
 _TOKEN = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 
 
-def read_enrolment_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Enrolment text files as (line)."""
-    return read_lines(spark, path).select(F.col("value").alias("line"))
+def read_enrolment_lines(spark: SparkSession, path: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
+    """Enrolment text files as (line); ``line_sep`` ends each line when not newline."""
+    return read_lines(spark, path, line_sep=line_sep).select(F.col("value").alias("line"))
 
 
 def course_enrolment(lines: DataFrame, skip: int = STUDENT_TOKENS) -> DataFrame:
@@ -42,7 +42,7 @@ def course_enrolment(lines: DataFrame, skip: int = STUDENT_TOKENS) -> DataFrame:
 
 COURSE_ENROLMENT_SQL = f"""
 SELECT course, count(*) AS n
-FROM (SELECT unnest({_TOKENS_SQL}[2:]) AS course FROM enrolment_lines)
+FROM (SELECT unnest({TOKENS_SQL}[2:]) AS course FROM enrolment_lines)
 GROUP BY course ORDER BY n DESC, course
 """
 
@@ -52,7 +52,7 @@ def enrolment_tokens(lines: DataFrame) -> DataFrame:
     return lines.select("line", tokenize("line").alias("tokens"))
 
 
-ENROLMENT_TOKENS_SQL = f"SELECT line, {_TOKENS_SQL} AS tokens FROM enrolment_lines"
+ENROLMENT_TOKENS_SQL = f"SELECT line, {TOKENS_SQL} AS tokens FROM enrolment_lines"
 
 
 def student_course_rows(line: str | None) -> Iterable[tuple[str, str]]:
@@ -71,7 +71,7 @@ def student_courses(lines: DataFrame) -> DataFrame:
 
 STUDENT_COURSES_SQL = f"""
 SELECT t[1] AS student, unnest(t[2:]) AS course
-FROM (SELECT {_TOKENS_SQL} AS t FROM enrolment_lines)
+FROM (SELECT {TOKENS_SQL} AS t FROM enrolment_lines)
 """
 
 

@@ -36,11 +36,11 @@ def read_flights_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     return read_csv(spark, path, schema=FLIGHTS_SCHEMA)
 
 
-def _cancelled_in(year: int, month: int) -> Column:
+def cancelled_in(year: int, month: int) -> Column:
     return (F.col("Year") == year) & (F.col("Month") == month) & F.col("Cancelled")
 
 
-def _diverted_in(year: int, month: int, first_day: int, last_day: int) -> Column:
+def diverted_in(year: int, month: int, first_day: int, last_day: int) -> Column:
     return (
         F.col("Diverted")
         & (F.col("Year") == year)
@@ -49,7 +49,7 @@ def _diverted_in(year: int, month: int, first_day: int, last_day: int) -> Column
     )
 
 
-def _on_route(origin: str, dest: str) -> Column:
+def on_route(origin: str, dest: str) -> Column:
     return (F.col("OriginCityName") == origin) & (F.col("DestCityName") == dest)
 
 
@@ -59,7 +59,7 @@ def cancellations_by_airline(flights: DataFrame, year: int = CANCEL_YEAR, month:
     Airline values are compared exactly as stored; repeated rows count.
     """
     return (
-        flights.filter(_cancelled_in(year, month))
+        flights.filter(cancelled_in(year, month))
         .groupBy(F.col("Airline").alias("airline"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -100,7 +100,7 @@ def diverted_flights(
     last_day: int = DIVERT_LAST_DAY,
 ) -> DataFrame:
     """One row n: diverted flights between two days of a month, both inclusive."""
-    return flights.filter(_diverted_in(year, month, first_day, last_day)).agg(F.count(F.lit(1)).alias("n"))
+    return flights.filter(diverted_in(year, month, first_day, last_day)).agg(F.count(F.lit(1)).alias("n"))
 
 
 DIVERTED_FLIGHTS_SQL = """
@@ -112,7 +112,7 @@ WHERE Diverted AND Year = 2021 AND Month = 11 AND DayofMonth BETWEEN 20 AND 30
 
 def route_avg_airtime(flights: DataFrame, origin: str = ROUTE_ORIGIN, dest: str = ROUTE_DEST) -> DataFrame:
     """One row: mean AirTime of flights from ``origin`` to ``dest`` that recorded one."""
-    return flights.filter(_on_route(origin, dest)).agg(F.avg("AirTime").alias("avg_airtime"))
+    return flights.filter(on_route(origin, dest)).agg(F.avg("AirTime").alias("avg_airtime"))
 
 
 ROUTE_AVG_AIRTIME_SQL = """
@@ -132,7 +132,7 @@ def route_airtime_per_flight(flights: DataFrame, origin: str = ROUTE_ORIGIN, des
     Flights without AirTime count in the divisor. NULL when no flight matches.
     Sums are associative, so the result does not depend on input splits.
     """
-    return flights.filter(_on_route(origin, dest)).agg(
+    return flights.filter(on_route(origin, dest)).agg(
         _per_flight(F.sum("AirTime"), F.count(F.lit(1))).alias("airtime_per_flight")
     )
 
@@ -183,11 +183,11 @@ def flight_answers(
     one row per airline or date per task); a one-row aggregate then reads
     the four answers off that small result.
     """
-    route_air = F.when(_on_route(origin, dest), F.col("AirTime"))
+    route_air = F.when(on_route(origin, dest), F.col("AirTime"))
     parts = flights.groupingSets([["Airline"], ["FlightDate"]], "Airline", "FlightDate").agg(
         F.grouping("FlightDate").alias("by_airline"),
-        F.count_if(_cancelled_in(year, month)).alias("n_cancelled"),
-        F.count_if(_diverted_in(divert_year, divert_month, first_day, last_day)).alias("n_diverted"),
+        F.count_if(cancelled_in(year, month)).alias("n_cancelled"),
+        F.count_if(diverted_in(divert_year, divert_month, first_day, last_day)).alias("n_diverted"),
         F.sum(route_air).alias("air_sum"),
         F.count(route_air).alias("air_n"),
         F.count_if(F.col("DepTime").isNull()).alias("n_missing_dep"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import NUMBER_PATTERN, sum_numbers
-from tablekit.plans.receipts import _TOKENS_SQL
+from tablekit.plans.receipts import TOKENS_SQL
 from tablekit.sources.tables import load_table
 
 
@@ -23,7 +23,7 @@ SELECT line,
        CASE WHEN len(list_filter(t, lambda x: NOT regexp_full_match(x, '{NUMBER_PATTERN}'))) = 0
             THEN list_reduce(list_prepend(0.0::DOUBLE, list_transform(t, lambda x: x::DOUBLE)), lambda a, b: a + b)
        END AS total
-FROM (SELECT line, {_TOKENS_SQL} AS t FROM number_lines)
+FROM (SELECT line, {TOKENS_SQL} AS t FROM number_lines)
 """
 
 

@@ -68,6 +68,17 @@ def passengers_row_range(spark: SparkSession, path: str | Sequence[str], skip: i
     return read_csv_range(spark, path, skip, n, schema=PASSENGERS_SCHEMA)
 
 
+PASSENGERS_CSV_READ_SQL = "SELECT * FROM passengers"
+
+PASSENGERS_HEADERLESS_READ_SQL = """
+SELECT PassengerId AS _c0, Survived AS _c1, Pclass AS _c2, Name AS _c3, Sex AS _c4, Age AS _c5,
+       SibSp AS _c6, Parch AS _c7, Ticket AS _c8, Fare AS _c9, Cabin AS _c10, Embarked AS _c11
+FROM passengers
+"""
+
+PASSENGERS_ROW_RANGE_SQL = "SELECT * FROM passengers ORDER BY PassengerId LIMIT 200 OFFSET 0"
+
+
 # Profiles
 
 

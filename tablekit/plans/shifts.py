@@ -25,12 +25,13 @@ from tablekit.sources.text import read_lines
 STORE_FOLDER = "store_id"
 
 
-def read_roster_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_roster_lines(spark: SparkSession, path: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
     """Roster text files laid out as ``<path>/store_id=<id>/...``: (store_id, line).
 
-    The store id is read from the folder name of each file.
+    The store id is read from the folder name of each file; ``line_sep``
+    ends each line when not newline.
     """
-    lines = read_lines(spark, path, with_path=True)
+    lines = read_lines(spark, path, line_sep=line_sep, with_path=True)
     store = F.regexp_extract(F.col("path"), rf"/{STORE_FOLDER}=([0-9]+)/", 1)
     return lines.select(store.cast("long").alias("store_id"), F.col("value").alias("line"))
 

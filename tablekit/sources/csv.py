@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablekit.operators.positions import file_order_range
 from tablekit.sources.schemas import positional
 
-_DIALECT = {
+CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -29,7 +29,7 @@ _DIALECT = {
 
 
 def _reader(spark: SparkSession, header: bool, mode: str, multi_line: bool):
-    reader = spark.read.options(**_DIALECT).option("header", str(header).lower())
+    reader = spark.read.options(**CSV_DIALECT).option("header", str(header).lower())
     return reader.option("mode", mode).option("multiLine", str(multi_line).lower())
 
 
@@ -115,4 +115,4 @@ def read_csv_range(
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write CSV files in the dialect the readers expect."""
-    df.write.options(**_DIALECT).option("header", str(header).lower()).mode(mode).csv(path)
+    df.write.options(**CSV_DIALECT).option("header", str(header).lower()).mode(mode).csv(path)
