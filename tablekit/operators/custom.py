@@ -31,7 +31,7 @@ def apply_scalar(
 
 
 def flat_map_rows(
-    df: DataFrame, cols: Sequence[str], fn: Callable[..., Iterable[tuple]], schema: StructType
+    df: DataFrame, cols: Sequence[str], fn: Callable[..., Iterable[tuple]], schema: StructType | str
 ) -> DataFrame:
     """Turn each row into any number of rows: ``fn(*values)`` yields tuples of ``schema``.
 
@@ -39,6 +39,8 @@ def flat_map_rows(
     returning an array of structs, expanded with ``inline``.
     """
     ship_library()
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
 
     def expand(*values: object) -> list[tuple]:
         return [tuple(r) for r in fn(*values)]

@@ -1,8 +1,8 @@
 """CSV sources and sink in the RFC 4180 dialect.
 
 Quotes inside quoted fields are doubled (``escape='"'``); without it Spark
-mis-reads doubled quotes. An empty unquoted field is NULL and ``""`` is the
-empty string; NaN is written and read as ``NaN``. White space around fields
+mis-reads doubled quotes. An empty unquoted field is NULL and a quoted ``""``
+is the empty string; NaN is written and read as ``NaN``. White space around fields
 is kept on both read and write (Spark's writer trims it by default), so
 values such as ``"Acme "`` survive a round trip.
 """
@@ -27,9 +27,15 @@ CSV_DIALECT = {
     "encoding": "UTF-8",
 }
 
+# Extra options when reading. Spark turns a field equal to ``nullValue`` into
+# NULL, and by default both an empty field and a quoted "" equal it. A NUL
+# character as ``nullValue`` keeps the two apart: an empty field still reads
+# as NULL, while "" reads as the empty string.
+CSV_READ_OPTIONS = {"nullValue": "\u0000"}
+
 
 def _reader(spark: SparkSession, header: bool, mode: str, multi_line: bool):
-    reader = spark.read.options(**CSV_DIALECT).option("header", str(header).lower())
+    reader = spark.read.options(**CSV_DIALECT).options(**CSV_READ_OPTIONS).option("header", str(header).lower())
     return reader.option("mode", mode).option("multiLine", str(multi_line).lower())
 
 

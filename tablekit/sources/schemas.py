@@ -6,7 +6,17 @@ every file, and pins the types whatever values a given file happens to hold.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # The 61 columns of the yearly flight CSV, in file order.
 FLIGHTS_DDL = """
@@ -40,9 +50,23 @@ fuelType STRING, engineSize DOUBLE
 """
 
 
-def schema_of(ddl: str) -> StructType:
-    """A StructType from a comma-separated DDL column list."""
-    return StructType.fromDDL(" ".join(ddl.split()))
+_TYPES: dict[str, DataType] = {
+    "BOOLEAN": BooleanType(),
+    "DATE": DateType(),
+    "DOUBLE": DoubleType(),
+    "INT": IntegerType(),
+    "BIGINT": LongType(),
+    "STRING": StringType(),
+}
+
+
+def schema_of(columns: str) -> StructType:
+    """A StructType from a comma-separated list of ``name TYPE`` pairs (nullable columns)."""
+    fields = []
+    for pair in columns.split(","):
+        name, type_name = pair.split()
+        fields.append(StructField(name, _TYPES[type_name.upper()], True))
+    return StructType(fields)
 
 
 FLIGHTS_SCHEMA = schema_of(FLIGHTS_DDL)

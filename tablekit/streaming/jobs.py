@@ -16,7 +16,7 @@ from tablekit.functions.text import tokenize
 from tablekit.plans.enrolment import STUDENT_TOKENS
 from tablekit.plans.flights import CANCEL_MONTH, CANCEL_YEAR, cancelled_in
 from tablekit.plans.logs import NEEDLE
-from tablekit.sources.csv import CSV_DIALECT
+from tablekit.sources.csv import CSV_DIALECT, CSV_READ_OPTIONS
 from tablekit.sources.schemas import FLIGHTS_SCHEMA
 from tablekit.streaming.counts import published_counts, start_running_counts
 
@@ -45,7 +45,7 @@ def start_cancellation_counts(
     Files are read with the declared flight schema and a header row. Late
     rows (an old date in a new file) are simply counted when they arrive.
     """
-    reader = spark.readStream.schema(FLIGHTS_SCHEMA).options(**CSV_DIALECT).option("header", "true")
+    reader = spark.readStream.schema(FLIGHTS_SCHEMA).options(**CSV_DIALECT).options(**CSV_READ_OPTIONS).option("header", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     flights = reader.csv(source_dir)
