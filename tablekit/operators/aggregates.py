@@ -116,15 +116,21 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01, name: str = "
 def missing_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Missing values per column: rows (column_name, n_missing), in column order.
 
-    One pass: every column's count is an aggregate of the same scan, then the
-    single result row is unpivoted.
+    One pass: the row count and every column's count of present values are
+    aggregates of the same scan (NaN counts as absent in floating columns);
+    the single result row is then unpivoted.
     """
     names = list(cols) if cols is not None else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    counts = df.agg(
-        *[F.count_if(is_missing(F.col(f"`{n}`"), types[n])).alias(f"m{i}") for i, n in enumerate(names)]
-    )
-    pairs = [F.struct(F.lit(n).alias("column_name"), F.col(f"m{i}").alias("n_missing")) for i, n in enumerate(names)]
+    present = [
+        F.count(nan_to_null(F.col(f"`{n}`")) if is_floating(types[n]) else F.col(f"`{n}`")).alias(f"p{i}")
+        for i, n in enumerate(names)
+    ]
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *present)
+    pairs = [
+        F.struct(F.lit(n).alias("column_name"), (F.col("_rows") - F.col(f"p{i}")).alias("n_missing"))
+        for i, n in enumerate(names)
+    ]
     return counts.select(F.inline(F.array(*pairs)))
 
 

@@ -20,14 +20,6 @@ def _members(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     return df.groupBy(*group, F.col(member).alias("_member")).agg(F.count(F.lit(1)).alias("_m"))
 
 
-def _pair_terms(members: DataFrame, group: Sequence[str], weight_product: bool) -> DataFrame:
-    a = members.select(*group, F.col("_member").alias("member_a"), F.col("_m").alias("_ma"))
-    b = members.select(*group, F.col("_member").alias("member_b"), F.col("_m").alias("_mb"))
-    joined = a.join(b, list(group)).filter(F.col("member_a") != F.col("member_b"))
-    weight = F.col("_ma") * F.col("_mb") if weight_product else F.lit(1).cast("long")
-    return joined.select("member_a", "member_b", weight.alias("_w"))
-
-
 def co_occurrence(
     df: DataFrame,
     group: Sequence[str],
@@ -42,19 +34,23 @@ def co_occurrence(
     number of groups both members belong to. When ``include_solo`` (and rows
     are counted), a group with exactly one row adds 1 to (member, NULL).
     Both (a, b, n) and (b, a, n) are always present.
+
+    One self-join on the group key does both: a member row that finds no
+    other member in its group is a solo group exactly when its multiplicity
+    is 1, so solo rows come out of a left outer join instead of a second
+    aggregation over the groups.
     """
     members = _members(df, group, member)
-    terms = _pair_terms(members, group, weight_product=not distinct_members)
-    if include_solo and not distinct_members:
-        solo = (
-            members.groupBy(*group)
-            .agg(F.sum("_m").alias("_rows"), F.first("_member").alias("member_a"))
-            .filter(F.col("_rows") == 1)
-            .select(
-                "member_a",
-                F.lit(None).cast(df.schema[member].dataType).alias("member_b"),
-                F.lit(1).cast("long").alias("_w"),
-            )
-        )
-        terms = terms.unionByName(solo)
+    a = members.select(*group, F.col("_member").alias("member_a"), F.col("_m").alias("_ma"))
+    b = members.select(*group, F.col("_member").alias("member_b"), F.col("_m").alias("_mb"))
+    on = [a[g] == b[g] for g in group] + [a["member_a"] != b["member_b"]]
+    solo = include_solo and not distinct_members
+    joined = a.join(b, on, "left_outer" if solo else "inner")
+    if distinct_members:
+        weight = F.lit(1).cast("long")
+    else:
+        weight = F.coalesce(F.col("_ma") * F.col("_mb"), F.lit(1).cast("long"))
+    terms = joined.select("member_a", "member_b", F.col("_mb").isNull().alias("_alone"), "_ma", weight.alias("_w"))
+    if solo:
+        terms = terms.filter(~F.col("_alone") | (F.col("_ma") == 1))
     return terms.groupBy("member_a", "member_b").agg(F.sum("_w").alias("n"))

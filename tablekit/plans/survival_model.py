@@ -1,7 +1,9 @@
 """Survival classifier: learn survival from the other passenger columns.
 
 A Spark ML pipeline (feature preparation, imputation, one-hot encoding and a
-logistic regression trained with distributed L-BFGS). Rows are split into
+logistic regression trained with distributed L-BFGS). Each fitting stage is
+one pass over the training rows: all categories are indexed together and
+both numeric columns imputed together. Rows are split into
 training and held-out sets by a hash of PassengerId, so the split is
 reproducible and needs no driver-side sampling. Every passenger is scored.
 """
@@ -52,7 +54,9 @@ def passenger_features(passengers: DataFrame) -> DataFrame:
 
 
 def survival_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in _CATEGORIES]
+    indexer = StringIndexer(
+        inputCols=list(_CATEGORIES), outputCols=[f"{c}_idx" for c in _CATEGORIES], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in _CATEGORIES], outputCols=[f"{c}_vec" for c in _CATEGORIES], handleInvalid="keep"
     )
@@ -61,7 +65,7 @@ def survival_pipeline() -> Pipeline:
         inputCols=[*_NUMERIC, *[f"{c}_vec" for c in _CATEGORIES]], outputCol="features", handleInvalid="keep"
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, model])
 
 
 def train_survival_model(passengers: DataFrame) -> PipelineModel:
