@@ -100,17 +100,20 @@ def uniqueness_check(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counted.withColumn("is_unique", F.col("n_rows") == F.col("n_distinct"))
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01, name: str = "n_estimate") -> DataFrame:
-    """HyperLogLog++ estimate of the distinct present values of a column.
-
-    ``rsd`` is the relative standard deviation; 0.01 keeps the error well
-    under 5% (five standard deviations) with 16K registers per aggregate.
-    Adding 0.0 folds -0.0 into 0.0 so numerically equal values hash alike.
+def approx_distinct(df: DataFrame, column: str, lg_k: int = 14, name: str = "n_estimate") -> DataFrame:
+    """Estimated number of distinct present values of a column (HLL sketch).
+
+    Each task builds a DataSketches HLL sketch with 2**lg_k buckets; the
+    sketches are merged and estimated. lg_k = 14 gives a relative standard
+    error near 0.8%, so a 5% error is about six standard errors. Values are
+    hashed to 64 bits first (after adding 0.0, which folds -0.0 into 0.0), so
+    any column type works; NULL is left out.
     """
     col = F.col(column)
     if is_floating(df.schema[column].dataType):
         col = col + F.lit(0.0)
-    return df.agg(F.approx_count_distinct(col, rsd).cast("long").alias(name))
+    hashed = F.when(col.isNotNull(), F.xxhash64(col))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).cast("long").alias(name))
 
 
 def missing_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

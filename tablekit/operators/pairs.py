@@ -4,8 +4,21 @@ The pair count is the sparse product Mᵀ·M of the group-by-member count matrix
 computed as a join on the group key. To keep the join small every input is
 first reduced to one row per (group, member) with its multiplicity, so a group
 holding many copies of a few members joins a few rows, not all its lines.
-Hot groups are split by adaptive execution's skew-join handling; the pair
-terms are partially aggregated before the final shuffle.
+
+A group with very many distinct members would still land in one join task.
+Such hot groups are salted: their left rows are spread over ``ceil(k / chunk)``
+buckets by a hash of the member, and their right rows are copied to every
+bucket. Only hot groups pay the copies. The list of hot groups (one row per
+group above the threshold) is joined without a hint: adaptive execution
+broadcasts it when its measured size is small and otherwise keeps a
+skew-aware shuffle join. The pair terms are partially aggregated before the
+final shuffle.
+
+Sizing the groups reads the (group, member) table a second time, so that
+table is first written once to the session's checkpoint directory
+(``DataFrame.checkpoint``), which also cuts the lineage before the join.
+Without a checkpoint directory no group is salted and adaptive execution's
+skew-join handling splits large join partitions instead.
 """
 
 from __future__ import annotations
@@ -20,12 +33,34 @@ def _members(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     return df.groupBy(*group, F.col(member).alias("_member")).agg(F.count(F.lit(1)).alias("_m"))
 
 
+# Groups with more distinct members than this are split across join tasks,
+# in buckets of about SALT_CHUNK members each.
+HOT_GROUP_MEMBERS = 20_000
+SALT_CHUNK = 5_000
+
+
+def _salted_sides(
+    members: DataFrame, group: Sequence[str], hot_members: int, chunk: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_k"))
+    hot = sizes.filter(F.col("_k") > hot_members).select(
+        *group, F.ceil(F.col("_k") / F.lit(chunk)).cast("int").alias("_salts")
+    )
+    tagged = members.join(hot, list(group), "left")
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    left = tagged.withColumn("_salt", F.pmod(F.xxhash64(F.col("_member")), salts).cast("int")).drop("_salts")
+    right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return left, right, [*group, "_salt"]
+
+
 def co_occurrence(
     df: DataFrame,
     group: Sequence[str],
     member: str,
     include_solo: bool = True,
     distinct_members: bool = False,
+    hot_members: int = HOT_GROUP_MEMBERS,
+    salt_chunk: int = SALT_CHUNK,
 ) -> DataFrame:
     """Ordered pairs of different members sharing a group: (member_a, member_b, n).
 
@@ -38,12 +73,20 @@ def co_occurrence(
     One self-join on the group key does both: a member row that finds no
     other member in its group is a solo group exactly when its multiplicity
     is 1, so solo rows come out of a left outer join instead of a second
-    aggregation over the groups.
+    aggregation over the groups. Groups with more than ``hot_members``
+    distinct members are salted (see the module notes); the (group, member)
+    table is checkpointed when the session has a checkpoint directory, which
+    runs one job when this function is called.
     """
     members = _members(df, group, member)
-    a = members.select(*group, F.col("_member").alias("member_a"), F.col("_m").alias("_ma"))
-    b = members.select(*group, F.col("_member").alias("member_b"), F.col("_m").alias("_mb"))
-    on = [a[g] == b[g] for g in group] + [a["member_a"] != b["member_b"]]
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        members = members.checkpoint(eager=True)
+        left, right, keys = _salted_sides(members, group, hot_members, salt_chunk)
+    else:
+        left, right, keys = members, members, list(group)
+    a = left.select(*keys, F.col("_member").alias("member_a"), F.col("_m").alias("_ma"))
+    b = right.select(*keys, F.col("_member").alias("member_b"), F.col("_m").alias("_mb"))
+    on = [a[k] == b[k] for k in keys] + [a["member_a"] != b["member_b"]]
     solo = include_solo and not distinct_members
     joined = a.join(b, on, "left_outer" if solo else "inner")
     if distinct_members:

@@ -357,6 +357,55 @@ def missing_profile_sql(view: str, schema: StructType) -> str:
 FLIGHT_MISSING_PROFILE_SQL = missing_profile_sql("flights", FLIGHTS_SCHEMA)
 
 
+def airline_delay_summary(flights: DataFrame) -> DataFrame:
+    """Per (year, month, airline): flights, operated flights, mean delays and on-time rate.
+
+    Means are over the flights that recorded the delay; the on-time rate is the
+    share of recorded arrivals less than 15 minutes late (ArrDel15 = 0).
+    """
+    arrived = F.col("ArrDel15").isNotNull()
+    return flights.groupBy(
+        F.col("Year").alias("year"), F.col("Month").alias("month"), F.col("Airline").alias("airline")
+    ).agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(~F.col("Cancelled")).alias("n_operated"),
+        F.avg("DepDelay").alias("avg_dep_delay"),
+        F.avg("ArrDelay").alias("avg_arr_delay"),
+        F.avg(F.when(arrived, (F.col("ArrDel15") == 0).cast("double"))).alias("on_time_rate"),
+    )
+
+
+AIRLINE_DELAY_SUMMARY_SQL = """
+SELECT Year AS year, Month AS month, Airline AS airline,
+       count(*) AS n_flights, count(*) FILTER (WHERE NOT Cancelled) AS n_operated,
+       avg(DepDelay) AS avg_dep_delay, avg(ArrDelay) AS avg_arr_delay,
+       avg(CASE WHEN ArrDel15 IS NOT NULL THEN CAST(ArrDel15 = 0 AS DOUBLE) END) AS on_time_rate
+FROM flights
+GROUP BY Year, Month, Airline
+"""
+
+BUSIEST_ROUTES_TOP = 10
+
+
+def busiest_routes(flights: DataFrame, n: int = BUSIEST_ROUTES_TOP) -> DataFrame:
+    """The ``n`` directed airport pairs with the most flights, with their cancellation rate.
+
+    Ties by origin then destination. A top-n over partial counts: no full sort.
+    """
+    counts = flights.groupBy(F.col("Origin").alias("origin"), F.col("Dest").alias("dest")).agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.avg(F.col("Cancelled").cast("double")).alias("cancel_rate"),
+    )
+    return counts.orderBy(F.col("n_flights").desc(), F.col("origin").asc(), F.col("dest").asc()).limit(n)
+
+
+BUSIEST_ROUTES_SQL = """
+SELECT Origin AS origin, Dest AS dest, count(*) AS n_flights, avg(CAST(Cancelled AS DOUBLE)) AS cancel_rate
+FROM flights GROUP BY Origin, Dest
+ORDER BY n_flights DESC, origin, dest LIMIT 10
+"""
+
+
 # Jobs over a directory of Parquet tables: (spark, tables_dir) -> DataFrame.
 
 
@@ -382,3 +431,11 @@ def cancelled_and_diverted_dates_job(spark: SparkSession, tables_dir: str) -> Da
 
 def flight_missing_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_missing_profile(_flights(spark, tables_dir))
+
+
+def airline_delay_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return airline_delay_summary(_flights(spark, tables_dir))
+
+
+def busiest_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return busiest_routes(_flights(spark, tables_dir))

@@ -43,5 +43,28 @@ def log_match_count(lines: DataFrame, needle: str = NEEDLE) -> DataFrame:
 LOG_MATCH_COUNT_SQL = "SELECT count(*) FILTER (WHERE contains(line, 'notice')) AS n FROM log_lines"
 
 
+# "[timestamp] [level] message": the text inside the second pair of brackets.
+LEVEL_PATTERN = r"^[ \t]*\[[^\]]*\][ \t]*\[([^\]]*)\]"
+
+
+def log_level_counts(lines: DataFrame) -> DataFrame:
+    """Lines per (source, level); levels compared exactly ("notice" and "Notice" differ).
+
+    A line without a "[time] [level]" prefix has level NULL.
+    """
+    level = F.regexp_extract(F.col("line"), LEVEL_PATTERN, 1)
+    return lines.groupBy("source", F.when(level != "", level).alias("level")).agg(F.count(F.lit(1)).alias("n"))
+
+
+LOG_LEVEL_COUNTS_SQL = f"""
+SELECT source, NULLIF(regexp_extract(line, '{LEVEL_PATTERN}', 1), '') AS level, count(*) AS n
+FROM log_lines GROUP BY 1, 2
+"""
+
+
+def log_level_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_level_counts(load_table(spark, tables_dir, "log_lines"))
+
+
 def log_matching_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_matching_lines(load_table(spark, tables_dir, "log_lines"))

@@ -169,9 +169,9 @@ def distinct_fares(passengers: DataFrame) -> DataFrame:
 DISTINCT_FARES_SQL = "SELECT count(*) AS n FROM (SELECT DISTINCT Fare FROM passengers)"
 
 
-def approx_distinct_fares(passengers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row n_estimate: HyperLogLog++ estimate of the distinct present fares."""
-    return approx_distinct(passengers, "Fare", rsd, "n_estimate")
+def approx_distinct_fares(passengers: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One row n_estimate: HLL-sketch estimate of the distinct present fares."""
+    return approx_distinct(passengers, "Fare", lg_k, "n_estimate")
 
 
 def age_survival_correlation(passengers: DataFrame) -> DataFrame:

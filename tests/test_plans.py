@@ -30,6 +30,9 @@ CASES = [
     (flights.route_airtime_summary, ["flights"], flights.ROUTE_AIRTIME_SUMMARY_SQL, False),
     (flights.cancelled_and_diverted_dates, ["flights"], flights.CANCELLED_AND_DIVERTED_DATES_SQL, False),
     (flights.flight_missing_profile, ["flights"], flights.FLIGHT_MISSING_PROFILE_SQL, False),
+    (flights.airline_delay_summary, ["flights"], flights.AIRLINE_DELAY_SUMMARY_SQL, False),
+    (flights.busiest_routes, ["flights"], flights.BUSIEST_ROUTES_SQL, True),
+    (logs.log_level_counts, ["log_lines"], logs.LOG_LEVEL_COUNTS_SQL, False),
     (passengers.completeness_report, ["passengers"], passengers.COMPLETENESS_REPORT_SQL, False),
     (passengers.complete_passenger_rows, ["passengers"], passengers.COMPLETE_PASSENGER_ROWS_SQL, False),
     (passengers.older_survivors, ["passengers"], passengers.OLDER_SURVIVORS_SQL, False),
