@@ -16,12 +16,16 @@ def read_car_listings_csv(spark: SparkSession, path: str | Sequence[str]) -> Dat
     return read_csv(spark, path, schema=CAR_LISTINGS_SCHEMA)
 
 
-def brand_counts(listings: DataFrame, col: str = "brand") -> DataFrame:
+def brand_counts(listings: DataFrame, col: str | int = "brand") -> DataFrame:
     """Adverts per non-NULL value of ``col``, most first, ties by value ascending.
 
-    Values compare exactly as stored. Counting is a partial aggregate per
-    task, so the result does not depend on how the file is split.
+    ``col`` is a column name or a 0-based position (0 is the brand column of
+    the listings file). Values compare exactly as stored. Counting is a
+    partial aggregate per task, so the result does not depend on how the file
+    is split.
     """
+    if isinstance(col, int):
+        col = listings.columns[col]
     counts = listings.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col(col).asc())
 

@@ -40,6 +40,8 @@ def log_match_count(lines: DataFrame, needle: str = NEEDLE) -> DataFrame:
     return lines.agg(F.count_if(F.col("line").contains(F.lit(needle))).alias("n"))
 
 
+LOG_LINES_SQL = "SELECT line AS value FROM log_lines"
+
 LOG_MATCH_COUNT_SQL = "SELECT count(*) FILTER (WHERE contains(line, 'notice')) AS n FROM log_lines"
 
 

@@ -78,6 +78,8 @@ FROM passengers
 
 PASSENGERS_ROW_RANGE_SQL = "SELECT * FROM passengers ORDER BY PassengerId LIMIT 200 OFFSET 0"
 
+PASSENGERS_ROW_RANGE_100_SQL = "SELECT * FROM passengers ORDER BY PassengerId LIMIT 200 OFFSET 100"
+
 
 # Profiles
 
