@@ -25,7 +25,7 @@ from tablekit.sources.csv import read_csv
 from tablekit.sources.schemas import FLIGHTS_SCHEMA
 from tablekit.sources.tables import load_table
 
-# Defaults of the original questions.
+# Default month, day range and route of the standard flight questions.
 CANCEL_YEAR, CANCEL_MONTH = 2021, 9
 DIVERT_YEAR, DIVERT_MONTH, DIVERT_FIRST_DAY, DIVERT_LAST_DAY = 2021, 11, 20, 30
 ROUTE_ORIGIN, ROUTE_DEST = "Nashville, TN", "Chicago, IL"
@@ -175,7 +175,7 @@ def flight_answers(
     first_day: int = DIVERT_FIRST_DAY,
     last_day: int = DIVERT_LAST_DAY,
 ) -> DataFrame:
-    """The four answers of the original flight job from one scan, in one row.
+    """The four standard flight answers from one scan, in one row.
 
     most_cancelled_airline, diverted, avg_airtime, missing_departure_dates -
     each by the rules of its own analysis. A single grouping-sets aggregate
