@@ -14,7 +14,9 @@ A DataFrame has no row order. Two kinds of position are supported:
 
 In both cases the only global step runs over the per-split or per-partition
 table, whose size is bounded by the number of input splits or partitions,
-never by the number of rows.
+never by the number of rows. When only a range of positions is wanted, that
+table is first cut to the splits overlapping the range (each holds at least
+one wanted row), so it can be broadcast and the data is never shuffled.
 """
 
 from __future__ import annotations
@@ -29,10 +31,20 @@ from pyspark.sql import functions as F
 TOP_K_POSITION_LIMIT = 10_000
 
 
-def _attach_offsets(tagged: DataFrame, group_cols: list[str], name: str) -> DataFrame:
+# A position range spanning at most this many rows broadcasts its split table:
+# each split that overlaps the range holds at least one of its rows.
+BROADCAST_RANGE_ROWS = 1_000_000
+
+
+def _attach_offsets(
+    tagged: DataFrame, group_cols: list[str], name: str, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
     """Add ``name``: global position = first position of the row's group + rank in group.
 
     ``tagged`` carries ``_mid``, an id that grows by one per row inside a group.
+    With a range [lo, hi) only groups overlapping it are kept, before the
+    join; a bounded range then broadcasts at most ``hi - lo`` group rows, so
+    the data side is never shuffled.
     """
     groups = tagged.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first_mid")
@@ -40,12 +52,28 @@ def _attach_offsets(tagged: DataFrame, group_cols: list[str], name: str) -> Data
     before = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = groups.select(
         *group_cols,
+        "_rows",
         "_first_mid",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
     )
+    if lo is not None:
+        offsets = offsets.filter(F.col("_start") + F.col("_rows") > lo)
+    if hi is not None:
+        offsets = offsets.filter(F.col("_start") < hi)
+    offsets = offsets.drop("_rows")
+    if lo is not None and hi is not None and hi - lo <= BROADCAST_RANGE_ROWS:
+        offsets = F.broadcast(offsets)
     joined = tagged.join(offsets, group_cols)
-    return joined.withColumn(name, F.col("_start") + (F.col("_mid") - F.col("_first_mid"))).drop(
-        *group_cols, "_mid", "_first_mid", "_start"
+    placed = joined.withColumn(name, F.col("_start") + (F.col("_mid") - F.col("_first_mid")))
+    return placed.drop(*group_cols, "_mid", "_first_mid", "_start")
+
+
+def _file_tagged(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
     )
 
 
@@ -55,26 +83,30 @@ def with_file_position(scan: DataFrame, name: str = "position") -> DataFrame:
     ``scan`` must come straight from a file source (its ``_metadata`` column
     is used). The result does not depend on how files are split for reading.
     """
-    tagged = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    return _attach_offsets(tagged, ["_file", "_block"], name)
+    return _attach_offsets(_file_tagged(scan), ["_file", "_block"], name)
 
 
 def file_order_range(scan: DataFrame, skip: int, n: int | None, name: str = "position") -> DataFrame:
     """Rows at file positions ``skip`` .. ``skip + n - 1`` (all remaining when ``n`` is None)."""
     if skip < 0 or (n is not None and n < 0):
         raise ValueError("skip and n must not be negative")
-    placed = with_file_position(scan, name)
+    hi = None if n is None else skip + n
+    placed = _attach_offsets(_file_tagged(scan), ["_file", "_block"], name, skip, hi)
     pred = F.col(name) >= skip
     if n is not None:
         pred = pred & (F.col(name) < skip + n)
     return placed.filter(pred)
 
 
+def _sorted_tagged(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return ranged.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+
+
 def with_sorted_position(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 0-based rank of each row under ``order_by``.
 
@@ -82,13 +114,7 @@ def with_sorted_position(df: DataFrame, order_by: Sequence[Column], name: str =
     reproducible. Rows are range-partitioned, so no task holds more than its
     share of the data.
     """
-    ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    return _attach_offsets(tagged, ["_part"], name)
+    return _attach_offsets(_sorted_tagged(df, order_by), ["_part"], name)
 
 
 def row_at(df: DataFrame, position: int, order_by: Sequence[Column]) -> DataFrame:
@@ -101,5 +127,5 @@ def row_at(df: DataFrame, position: int, order_by: Sequence[Column]) -> DataFram
         raise ValueError("position must not be negative")
     if position < TOP_K_POSITION_LIMIT:
         return df.orderBy(*order_by).offset(position).limit(1)
-    placed = with_sorted_position(df, order_by, "_position")
+    placed = _attach_offsets(_sorted_tagged(df, order_by), ["_part"], "_position", position, position + 1)
     return placed.filter(F.col("_position") == position).drop("_position")
