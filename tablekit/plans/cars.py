@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekit.sources.csv import read_csv
 from tablekit.sources.schemas import CAR_LISTINGS_SCHEMA
+from tablekit.sources.tables import load_table
 
 
 def read_car_listings_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -33,3 +34,7 @@ def brand_counts(listings: DataFrame, col: str | int = "brand") -> DataFrame:
 BRAND_COUNTS_SQL = """
 SELECT brand, count(*) AS n FROM car_listings WHERE brand IS NOT NULL GROUP BY brand ORDER BY n DESC, brand
 """
+
+
+def brand_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return brand_counts(load_table(spark, tables_dir, "car_listings"))

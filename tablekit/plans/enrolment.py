@@ -88,3 +88,7 @@ def enrolment_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def student_courses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return student_courses(_lines(spark, tables_dir))
+
+
+def course_enrolment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return course_enrolment(_lines(spark, tables_dir))

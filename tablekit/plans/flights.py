@@ -439,3 +439,39 @@ def airline_delay_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def busiest_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return busiest_routes(_flights(spark, tables_dir))
+
+
+def cancellations_by_airline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cancellations_by_airline(_flights(spark, tables_dir))
+
+
+def most_cancelled_airline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return most_cancelled_airline(_flights(spark, tables_dir))
+
+
+def diverted_flights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diverted_flights(_flights(spark, tables_dir))
+
+
+def route_avg_airtime_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_avg_airtime(_flights(spark, tables_dir))
+
+
+def route_airtime_per_flight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_airtime_per_flight(_flights(spark, tables_dir))
+
+
+def missing_departure_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missing_departure_dates(_flights(spark, tables_dir))
+
+
+def missing_departure_date_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missing_departure_date_count(_flights(spark, tables_dir))
+
+
+def flight_answers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flight_answers(_flights(spark, tables_dir))
+
+
+def chunked_cancellations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chunked_cancellations(_flights(spark, tables_dir))

@@ -70,3 +70,7 @@ def log_level_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_matching_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_matching_lines(load_table(spark, tables_dir, "log_lines"))
+
+
+def log_match_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_match_count(load_table(spark, tables_dir, "log_lines"))

@@ -428,3 +428,19 @@ def _missing_profile_sql() -> str:
 
 
 PASSENGER_MISSING_PROFILE_SQL = _missing_profile_sql()
+
+
+def completeness_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completeness_report(_passengers(spark, tables_dir))
+
+
+def older_survivors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return older_survivors(_passengers(spark, tables_dir))
+
+
+def survival_by_age_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival_by_age_group(_passengers(spark, tables_dir))
+
+
+def passenger_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passenger_profile(_passengers(spark, tables_dir))

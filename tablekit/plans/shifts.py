@@ -37,8 +37,12 @@ def read_roster_lines(spark: SparkSession, path: str | Sequence[str], line_sep:
 
 
 def shift_line_fields(lines: DataFrame) -> DataFrame:
-    """Every line with ``worker`` (text before the first comma, or all of it) and
-    ``shift_date`` (text between the first and second comma, NULL without a comma)."""
+    """Every roster line split leniently into worker and shift date fields.
+
+    ``worker`` is the text before the first comma (all of it without a comma);
+    ``shift_date`` is the text between the first and second comma, NULL
+    without a comma.
+    """
     parts = F.split(F.col("line"), ",", -1)
     return lines.select(
         "store_id",
@@ -199,3 +203,7 @@ def shift_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shift_line_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shift_line_fields(_lines(spark, tables_dir))
+
+
+def shift_coworkers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shift_coworkers(_lines(spark, tables_dir))
