@@ -37,14 +37,21 @@ BROADCAST_RANGE_ROWS = 1_000_000
 
 
 def _attach_offsets(
-    tagged: DataFrame, group_cols: list[str], name: str, lo: int | None = None, hi: int | None = None
+    tagged: DataFrame,
+    group_cols: list[str],
+    name: str,
+    lo: int | None = None,
+    hi: int | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``name``: global position = first position of the row's group + rank in group.
 
     ``tagged`` carries ``_mid``, an id that grows by one per row inside a group.
     With a range [lo, hi) only groups overlapping it are kept, before the
     join; a bounded range then broadcasts at most ``hi - lo`` group rows, so
-    the data side is never shuffled.
+    the data side is never shuffled. ``few_groups`` states that the groups are
+    shuffle partitions, whose number the session bounds, so their table is
+    broadcast whatever the range.
     """
     groups = tagged.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first_mid")
@@ -61,7 +68,7 @@ def _attach_offsets(
     if hi is not None:
         offsets = offsets.filter(F.col("_start") < hi)
     offsets = offsets.drop("_rows")
-    if lo is not None and hi is not None and hi - lo <= BROADCAST_RANGE_ROWS:
+    if few_groups or (lo is not None and hi is not None and hi - lo <= BROADCAST_RANGE_ROWS):
         offsets = F.broadcast(offsets)
     joined = tagged.join(offsets, group_cols)
     placed = joined.withColumn(name, F.col("_start") + (F.col("_mid") - F.col("_first_mid")))
@@ -114,7 +121,7 @@ def with_sorted_position(df: DataFrame, order_by: Sequence[Column], name: str =
     reproducible. Rows are range-partitioned, so no task holds more than its
     share of the data.
     """
-    return _attach_offsets(_sorted_tagged(df, order_by), ["_part"], name)
+    return _attach_offsets(_sorted_tagged(df, order_by), ["_part"], name, few_groups=True)
 
 
 def row_at(df: DataFrame, position: int, order_by: Sequence[Column]) -> DataFrame:
@@ -127,5 +134,22 @@ def row_at(df: DataFrame, position: int, order_by: Sequence[Column]) -> DataFram
         raise ValueError("position must not be negative")
     if position < TOP_K_POSITION_LIMIT:
         return df.orderBy(*order_by).offset(position).limit(1)
-    placed = _attach_offsets(_sorted_tagged(df, order_by), ["_part"], "_position", position, position + 1)
+    placed = _attach_offsets(
+        _sorted_tagged(df, order_by), ["_part"], "_position", position, position + 1, few_groups=True
+    )
     return placed.filter(F.col("_position") == position).drop("_position")
+
+
+def leading_rows(df: DataFrame, order_by: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows under ``order_by``, in that order.
+
+    Small ``n`` is a top-k plan. Larger ``n`` ranks rows over range partitions
+    and keeps those ranked below ``n``, so no task holds all ``n`` rows; the
+    result stays range-partitioned and sorted, hence in order.
+    """
+    if n < 0:
+        raise ValueError("n must not be negative")
+    if n <= TOP_K_POSITION_LIMIT:
+        return df.orderBy(*order_by).limit(n)
+    placed = _attach_offsets(_sorted_tagged(df, order_by), ["_part"], "_position", 0, n, few_groups=True)
+    return placed.filter(F.col("_position") < n).drop("_position")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions.missing import any_missing, is_floating, is_missing, nan_to_null
+from tablekit.operators.positions import leading_rows
 
 
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -112,12 +113,14 @@ def sort_rows(
 
 
 def first_rows(df: DataFrame, order_by: Sequence[Column], n: int = 1) -> DataFrame:
-    """The first ``n`` rows under an ordering.
+    """The first ``n`` rows under an ordering, in that order.
 
-    Planned as TakeOrderedAndProject: each task keeps its own top ``n`` and
-    only those reach the final merge, so no full sort happens.
+    Up to 10,000 rows this is a TakeOrderedAndProject: each task keeps its own
+    top ``n`` and only those reach the final merge, so no full sort happens.
+    Beyond that rows are ranked over range partitions (see
+    :func:`tablekit.operators.positions.leading_rows`).
     """
-    return df.orderBy(*order_by).limit(n)
+    return leading_rows(df, order_by, n)
 
 
 def top_group(df: DataFrame, key: str, out_key: str | None = None) -> DataFrame:

@@ -156,6 +156,15 @@ def test_first_rows_and_row_at(spark):
     assert row_at(df, 50, [F.col("k").asc()]).count() == 0
 
 
+def test_first_rows_many_uses_ranges(spark, monkeypatch):
+    import tablekit.operators.positions as positions
+
+    monkeypatch.setattr(positions, "TOP_K_POSITION_LIMIT", 5)
+    df = spark.range(0, 500).select(((F.col("id") * 37) % 500).alias("k")).repartition(6)
+    got = [r["k"] for r in first_rows(df, [F.col("k").desc()], 123).collect()]
+    assert got == list(range(499, 499 - 123, -1))
+
+
 def test_sorted_positions_span_partitions(spark):
     df = spark.range(0, 1000).select(((F.col("id") * 7919) % 1000).alias("k")).repartition(7)
     placed = with_sorted_position(df, [F.col("k").asc()])
