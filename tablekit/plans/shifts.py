@@ -182,6 +182,13 @@ FROM parsed GROUP BY store_id, d
 )
 
 
+def write_roster_report(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write the co-worker pairs and the roster lines set aside (no date field) under ``out_dir``."""
+    root = out_dir.rstrip("/")
+    shift_coworkers(lines).write.mode(mode).parquet(f"{root}/coworkers")
+    split_roster(lines)[1].write.mode(mode).parquet(f"{root}/rejected")
+
+
 # Jobs over a directory of Parquet tables: (spark, tables_dir) -> DataFrame.
 
 

@@ -138,3 +138,15 @@ def test_roster_solo_and_repeat_rules(spark):
 def test_empty_roster_summary_is_all_null(spark):
     df = spark.createDataFrame([], "store_id long, line string")
     assert all(v is None for v in shifts.coworker_summary(df).first())
+
+
+def test_reports_keep_the_lines_set_aside(spark, data_dir, scratch_dir):
+    where = os.path.join(data_dir, "odd")
+    roster = load_table(spark, where, "shift_lines")
+    shifts.write_roster_report(roster, os.path.join(scratch_dir, "roster"))
+    rejected = spark.read.parquet(os.path.join(scratch_dir, "roster", "rejected"))
+    assert rejected.count() == roster.filter(~roster.line.contains(",")).count()
+    receipt = load_table(spark, where, "receipt_lines")
+    receipts.write_receipt_report(receipt, os.path.join(scratch_dir, "receipts"))
+    summary = spark.read.parquet(os.path.join(scratch_dir, "receipts", "revenue")).first()
+    assert spark.read.parquet(os.path.join(scratch_dir, "receipts", "rejected")).count() == summary["n_rejected"]
