@@ -150,3 +150,11 @@ def test_reports_keep_the_lines_set_aside(spark, data_dir, scratch_dir):
     receipts.write_receipt_report(receipt, os.path.join(scratch_dir, "receipts"))
     summary = spark.read.parquet(os.path.join(scratch_dir, "receipts", "revenue")).first()
     assert spark.read.parquet(os.path.join(scratch_dir, "receipts", "rejected")).count() == summary["n_rejected"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_fare_estimate_within_five_percent(spark, data_dir, folder):
+    table = load_table(spark, os.path.join(data_dir, folder), "passengers")
+    exact = table.filter(table.Fare.isNotNull()).select((table.Fare + 0.0).alias("f")).distinct().count()
+    estimate = passengers.approx_distinct_fares(table).first()["n_estimate"]
+    assert abs(estimate - exact) <= 0.05 * exact
