@@ -68,7 +68,8 @@ def co_occurrence(
     listed twice in a group adds twice. With ``distinct_members=True`` n is the
     number of groups both members belong to. When ``include_solo`` (and rows
     are counted), a group with exactly one row adds 1 to (member, NULL).
-    Both (a, b, n) and (b, a, n) are always present.
+    Both (a, b, n) and (b, a, n) are always present. A NULL group value is
+    one group, as in ``groupBy``.
 
     One self-join on the group key does both: a member row that finds no
     other member in its group is a solo group exactly when its multiplicity
@@ -86,7 +87,7 @@ def co_occurrence(
         left, right, keys = members, members, list(group)
     a = left.select(*keys, F.col("_member").alias("member_a"), F.col("_m").alias("_ma"))
     b = right.select(*keys, F.col("_member").alias("member_b"), F.col("_m").alias("_mb"))
-    on = [a[k] == b[k] for k in keys] + [a["member_a"] != b["member_b"]]
+    on = [a[k].eqNullSafe(b[k]) for k in keys] + [a["member_a"] != b["member_b"]]
     solo = include_solo and not distinct_members
     joined = a.join(b, on, "left_outer" if solo else "inner")
     if distinct_members:

@@ -207,7 +207,7 @@ def test_co_occurrence_counts_line_pairs(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 3), st.sampled_from("abcd")), max_size=25))
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.sampled_from("abcd")), max_size=25))
 def test_co_occurrence_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g int, m string") if rows else spark.createDataFrame([], "g int, m string")
     expected: dict = {}
