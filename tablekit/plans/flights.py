@@ -384,6 +384,28 @@ FROM flights
 GROUP BY Year, Month, Airline
 """
 
+# Rank accuracy of the delay percentiles: the returned value's rank is within
+# n / PERCENTILE_ACCURACY of the requested rank in a group of n delays.
+PERCENTILE_ACCURACY = 10_000
+
+
+def delay_percentiles(flights: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Per (year, month, airline): approximate median and 95th-percentile arrival delay.
+
+    Each task keeps a mergeable quantile sketch per group, so a busy airline
+    costs sketch memory, not all its delays in one task. NULL delays
+    (cancelled or diverted flights) are left out; n_delays counts the rest.
+    """
+    grid = F.percentile_approx("ArrDelay", [0.5, 0.95], accuracy)
+    summary = flights.groupBy(
+        F.col("Year").alias("year"), F.col("Month").alias("month"), F.col("Airline").alias("airline")
+    ).agg(F.count("ArrDelay").alias("n_delays"), grid.alias("_p"))
+    return summary.select(
+        "year", "month", "airline", "n_delays",
+        F.col("_p")[0].alias("p50_arr_delay"), F.col("_p")[1].alias("p95_arr_delay"),
+    )
+
+
 BUSIEST_ROUTES_TOP = 10
 
 
@@ -475,3 +497,7 @@ def flight_answers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chunked_cancellations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunked_cancellations(_flights(spark, tables_dir))
+
+
+def delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_percentiles(_flights(spark, tables_dir))

@@ -158,3 +158,24 @@ def test_fare_estimate_within_five_percent(spark, data_dir, folder):
     exact = table.filter(table.Fare.isNotNull()).select((table.Fare + 0.0).alias("f")).distinct().count()
     estimate = passengers.approx_distinct_fares(table).first()["n_estimate"]
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delay_percentiles_within_rank_error(spark, data_dir, folder):
+    table = load_table(spark, os.path.join(data_dir, folder), "flights")
+    got = {(r["year"], r["month"], r["airline"]): r for r in flights.delay_percentiles(table).collect()}
+    delays: dict = {}
+    for r in table.select("Year", "Month", "Airline", "ArrDelay").collect():
+        if r["ArrDelay"] is not None:
+            delays.setdefault((r["Year"], r["Month"], r["Airline"]), []).append(r["ArrDelay"])
+    assert {k for k, r in got.items() if r["n_delays"] > 0} == set(delays)
+    for key, values in delays.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["n_delays"] == n
+        for q, col in ((0.5, "p50_arr_delay"), (0.95, "p95_arr_delay")):
+            v = got[key][col]
+            below = sum(x < v for x in values)
+            at_most = sum(x <= v for x in values)
+            slack = n / flights.PERCENTILE_ACCURACY + 1
+            assert below - slack <= q * n <= at_most + slack
