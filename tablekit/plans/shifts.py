@@ -43,12 +43,11 @@ def shift_line_fields(lines: DataFrame) -> DataFrame:
     ``shift_date`` is the text between the first and second comma, NULL
     without a comma.
     """
-    parts = F.split(F.col("line"), ",", -1)
     return lines.select(
         "store_id",
         "line",
-        F.get(parts, 0).alias("worker"),
-        F.when(F.size(parts) >= 2, F.get(parts, 1)).alias("shift_date"),
+        split_field("line", ",", 0, strict=False).alias("worker"),
+        split_field("line", ",", 1, strict=False).alias("shift_date"),
     )
 
 
