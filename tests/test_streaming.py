@@ -75,3 +75,16 @@ def test_log_and_course_streams_equal_batch(spark, data_dir, scratch_dir):
 def test_nothing_published_reads_as_zero(spark, scratch_dir):
     assert log_match_total(spark, os.path.join(scratch_dir, "missing")).first()["n"] == 0
     assert cancellation_counts(spark, os.path.join(scratch_dir, "missing")).count() == 0
+
+
+def test_log_stream_restarts_exactly(spark, data_dir, scratch_dir):
+    lines = load_table(spark, os.path.join(data_dir, "sf0.01"), "log_lines")
+    first, second = _halves(lines)
+    source = os.path.join(scratch_dir, "logs")
+    checkpoint, output = os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "out")
+    _drop(first, os.path.join(source, "a"), 2, "text", line_sep="\x1e")
+    start_log_match_count(spark, os.path.join(source, "*"), checkpoint, output, line_sep="\x1e").awaitTermination()
+    assert log_match_total(spark, output).first()["n"] == logs.log_match_count(first).first()["n"]
+    _drop(second, os.path.join(source, "b"), 2, "text", line_sep="\x1e")
+    start_log_match_count(spark, os.path.join(source, "*"), checkpoint, output, line_sep="\x1e").awaitTermination()
+    assert log_match_total(spark, output).first()["n"] == logs.log_match_count(lines).first()["n"]
