@@ -315,16 +315,14 @@ def cancelled_and_diverted_dates(flights: DataFrame) -> DataFrame:
     """The date of every cancelled flight plus the date of every diverted flight.
 
     A multiset: a flight both cancelled and diverted gives two rows. One scan
-    emits one row per matching flag instead of scanning twice for a union.
+    emits one row per set flag (``sequence(1, flags)``) instead of scanning
+    twice for a union.
     """
-    flags = F.filter(
-        F.array(F.when(F.col("Cancelled"), F.lit(1)), F.when(F.col("Diverted"), F.lit(2))),
-        lambda x: x.isNotNull(),
-    )
+    copies = F.col("Cancelled").cast("int") + F.col("Diverted").cast("int")
     return (
         flights.filter(F.col("Cancelled") | F.col("Diverted"))
-        .select(F.col("FlightDate").alias("flight_date"), F.explode(flags).alias("_flag"))
-        .drop("_flag")
+        .select(F.col("FlightDate").alias("flight_date"), F.explode(F.sequence(F.lit(1), copies)).alias("_copy"))
+        .drop("_copy")
     )
 
 
