@@ -75,6 +75,7 @@ def test_sum_numbers(spark):
 
 
 def test_split_field(spark):
+    # Made-up roster lines.
     assert one(spark, split_field("s", ",", 1), "Ann Lee,2022-01-02") == "2022-01-02"
     assert one(spark, split_field("s", ",", 0), " Ann ,x") == " Ann "
     assert one(spark, split_field("s", "|", 1, strict=False), "a|b|c") == "b"
