@@ -84,6 +84,7 @@ def test_analysis_matches_sql(spark, data_dir, folder, analysis, tables, sql, or
 
 
 def test_route_averages_differ_as_documented(spark):
+    # Made-up flights on a route between cities A and B.
     rows = [("A", "B", 60.0), ("A", "B", 80.0), ("A", "B", None), ("B", "A", 10.0)]
     df = spark.createDataFrame(rows, "OriginCityName string, DestCityName string, AirTime double")
     assert flights.route_avg_airtime(df, "A", "B").first()[0] == pytest.approx(70.0)
@@ -92,6 +93,7 @@ def test_route_averages_differ_as_documented(spark):
 
 
 def test_strict_revenue_fails_on_a_bad_line_and_sums_good_ones(spark):
+    # Made-up receipt lines.
     good = spark.createDataFrame([("a 1.50",), ("b  2.25 ",), ("c\t-0.75 refund",)], "line string")
     assert receipts.receipt_revenue(good).first()[0] == pytest.approx(3.0)
     assert receipts.receipt_revenue(good.filter("false")).first()[0] == 0.0
