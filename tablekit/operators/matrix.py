@@ -47,8 +47,10 @@ def gram(a: DataFrame, truncate_terms: bool = True) -> DataFrame:
 
     The join is on the row index of A; each row meets only its own cells,
     so a row with k present cells yields k² terms, bounded by the width of A.
+    A is partitioned by row once and both sides of the join are read from
+    that one shuffle, so A is scanned and shuffled a single time.
     """
-    cells = _cells(a)
+    cells = _cells(a).repartition("i")
     left = cells.select(F.col("i").alias("r"), F.col("j").alias("i"), F.col("v").alias("av"))
     right = cells.select(F.col("i").alias("r"), F.col("j").alias("j"), F.col("v").alias("bv"))
     terms = left.join(right, "r").select("i", "j", _term(F.col("av"), F.col("bv"), truncate_terms).alias("t"))
