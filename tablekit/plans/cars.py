@@ -12,9 +12,9 @@ from tablekit.sources.schemas import CAR_LISTINGS_SCHEMA
 from tablekit.sources.tables import load_table
 
 
-def read_car_listings_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_car_listings_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Listing CSV files with a header row, typed by the declared schema."""
-    return read_csv(spark, path, schema=CAR_LISTINGS_SCHEMA)
+    return read_csv(spark, path, schema=CAR_LISTINGS_SCHEMA, multi_line=multi_line)
 
 
 def brand_counts(listings: DataFrame, col: str | int = "brand") -> DataFrame:

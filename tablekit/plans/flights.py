@@ -32,9 +32,13 @@ DIVERT_YEAR, DIVERT_MONTH, DIVERT_FIRST_DAY, DIVERT_LAST_DAY = 2021, 11, 20, 30
 ROUTE_ORIGIN, ROUTE_DEST = "Nashville, TN", "Chicago, IL"
 
 
-def read_flights_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Flight CSV files with a header row, typed by the declared 61-column schema."""
-    return read_csv(spark, path, schema=FLIGHTS_SCHEMA)
+def read_flights_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Flight CSV files with a header row, typed by the declared 61-column schema.
+
+    ``multi_line`` reads quoted fields that hold line breaks (each file is
+    then read by one task).
+    """
+    return read_csv(spark, path, schema=FLIGHTS_SCHEMA, multi_line=multi_line)
 
 
 def cancelled_in(year: int, month: int) -> Column:

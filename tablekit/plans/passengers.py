@@ -44,28 +44,33 @@ _AGE_BAND_SQL = """CASE WHEN Age IS NULL OR isnan(Age) OR Age = 0 THEN 'unknown'
 # Readers
 
 
-def read_passengers_csv(spark: SparkSession, path: str | Sequence[str], infer: bool = False) -> DataFrame:
+def read_passengers_csv(
+    spark: SparkSession, path: str | Sequence[str], infer: bool = False, multi_line: bool = False
+) -> DataFrame:
     """Passenger CSV files with a header row.
 
     Typed by the declared schema, or by inference from the values when
-    ``infer`` (one more pass over the files).
+    ``infer`` (one more pass over the files). ``multi_line`` reads quoted
+    fields that hold line breaks.
     """
-    return read_csv(spark, path, schema=None if infer else PASSENGERS_SCHEMA)
+    return read_csv(spark, path, schema=None if infer else PASSENGERS_SCHEMA, multi_line=multi_line)
 
 
-def passengers_csv_read(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def passengers_csv_read(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Passenger CSV files read with the header for names and the declared types."""
-    return read_csv(spark, path, schema=PASSENGERS_SCHEMA)
+    return read_csv(spark, path, schema=PASSENGERS_SCHEMA, multi_line=multi_line)
 
 
-def passengers_headerless_read(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def passengers_headerless_read(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Passenger CSV files read by position (_c0 .. _c11), the header line skipped."""
-    return read_csv_headerless(spark, path, schema=PASSENGERS_SCHEMA, skip_header=True)
+    return read_csv_headerless(spark, path, schema=PASSENGERS_SCHEMA, skip_header=True, multi_line=multi_line)
 
 
-def passengers_row_range(spark: SparkSession, path: str | Sequence[str], skip: int = 0, n: int = 200) -> DataFrame:
+def passengers_row_range(
+    spark: SparkSession, path: str | Sequence[str], skip: int = 0, n: int = 200, multi_line: bool = False
+) -> DataFrame:
     """Passenger rows at data positions skip .. skip + n - 1 in file order."""
-    return read_csv_range(spark, path, skip, n, schema=PASSENGERS_SCHEMA)
+    return read_csv_range(spark, path, skip, n, schema=PASSENGERS_SCHEMA, multi_line=multi_line)
 
 
 PASSENGERS_CSV_READ_SQL = "SELECT * FROM passengers"

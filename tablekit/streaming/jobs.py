@@ -39,13 +39,20 @@ def start_cancellation_counts(
     month: int = CANCEL_MONTH,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    multi_line: bool = False,
 ) -> StreamingQuery:
     """Count cancelled flights per airline for one month over arriving flight CSV files.
 
     Files are read with the declared flight schema and a header row. Late
     rows (an old date in a new file) are simply counted when they arrive.
     """
-    reader = spark.readStream.schema(FLIGHTS_SCHEMA).options(**CSV_DIALECT).options(**CSV_READ_OPTIONS).option("header", "true")
+    reader = (
+        spark.readStream.schema(FLIGHTS_SCHEMA)
+        .options(**CSV_DIALECT)
+        .options(**CSV_READ_OPTIONS)
+        .option("header", "true")
+        .option("multiLine", str(multi_line).lower())
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     flights = reader.csv(source_dir)
