@@ -248,11 +248,15 @@ CHUNK_COUNT_SCHEMA = StructType([StructField("airline", StringType()), StructFie
 def chunked_cancellations(flights: DataFrame, year: int = CANCEL_YEAR, month: int = CANCEL_MONTH) -> DataFrame:
     """Cancellations per airline from per-chunk partial counts merged by a sum.
 
-    The chunk function is ordinary pandas code run on every Arrow batch; only
-    the four columns it reads are scanned. The merge is a sum, so the result
-    equals :func:`cancellations_by_airline` for any chunking.
+    The chunk function is ordinary pandas code run on every Arrow batch. Rows
+    that cannot count (another month, or not cancelled) are dropped on the
+    JVM first, where the predicate reaches the scan, so only candidate rows
+    and the four columns the function reads travel to Python. The function
+    applies the same test itself, so the result is what it would give on
+    every row. The merge is a sum, so the result equals
+    :func:`cancellations_by_airline` for any chunking.
     """
-    inputs = flights.select("Airline", "Year", "Month", "Cancelled")
+    inputs = flights.filter(cancelled_in(year, month)).select("Airline", "Year", "Month", "Cancelled")
     return map_reduce(
         inputs,
         lambda chunk: count_cancellations_chunk(chunk, year, month),
