@@ -183,26 +183,20 @@ def flight_answers(
     """The four standard flight answers from one scan, in one row.
 
     most_cancelled_airline, diverted, avg_airtime, missing_departure_dates -
-    each by the rules of its own analysis. One aggregate over the scan counts
-    per (airline, date) cell; grouping sets over those few cells give the
-    per-airline and per-date totals, and a one-row aggregate reads the four
-    answers off them. The raw rows are aggregated once and never duplicated.
+    each by the rules of its own analysis. A single grouping-sets aggregate
+    counts per airline and per date in the same pass: each row feeds both
+    sets inside the task's partial aggregate, so only one partial row per
+    airline or date per task is shuffled. A one-row aggregate then reads the
+    four answers off that small result.
     """
     route_air = F.when(on_route(origin, dest), F.col("AirTime"))
-    cells = flights.groupBy("Airline", "FlightDate").agg(
-        F.count_if(cancelled_in(year, month)).alias("c"),
-        F.count_if(diverted_in(divert_year, divert_month, first_day, last_day)).alias("d"),
-        F.sum(route_air).alias("s"),
-        F.count(route_air).alias("k"),
-        F.count_if(F.col("DepTime").isNull()).alias("m"),
-    )
-    parts = cells.groupingSets([["Airline"], ["FlightDate"]], "Airline", "FlightDate").agg(
+    parts = flights.groupingSets([["Airline"], ["FlightDate"]], "Airline", "FlightDate").agg(
         F.grouping("FlightDate").alias("by_airline"),
-        F.sum("c").alias("n_cancelled"),
-        F.sum("d").alias("n_diverted"),
-        F.sum("s").alias("air_sum"),
-        F.sum("k").alias("air_n"),
-        F.sum("m").alias("n_missing_dep"),
+        F.count_if(cancelled_in(year, month)).alias("n_cancelled"),
+        F.count_if(diverted_in(divert_year, divert_month, first_day, last_day)).alias("n_diverted"),
+        F.sum(route_air).alias("air_sum"),
+        F.count(route_air).alias("air_n"),
+        F.count_if(F.col("DepTime").isNull()).alias("n_missing_dep"),
     )
     by_airline = F.col("by_airline") == 1
     winner_rank = F.when(
