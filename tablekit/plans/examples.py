@@ -48,8 +48,10 @@ from tablekit.operators import (
     value_counts,
 )
 from tablekit.operators.relational import sort_keys
-from tablekit.plans import enrolment, flights, passengers, receipts, shifts
+from tablekit.plans import enrolment, flights, numbers, passengers, receipts, shifts
+from tablekit.plans.flights import missing_profile_sql
 from tablekit.plans.receipts import TOKENS_SQL
+from tablekit.sources.schemas import CAR_LISTINGS_SCHEMA
 from tablekit.sources.tables import load_table
 
 _AGE = "CASE WHEN NOT isnan(Age) THEN Age END"
@@ -211,14 +213,7 @@ def missing_count_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_count(_t(spark, tables_dir, "car_listings"))
 
 
-def _car_missing_sql() -> str:
-    from tablekit.plans.flights import missing_profile_sql
-    from tablekit.sources.schemas import CAR_LISTINGS_SCHEMA
-
-    return missing_profile_sql("car_listings", CAR_LISTINGS_SCHEMA)
-
-
-MISSING_COUNT_SQL = _car_missing_sql()
+MISSING_COUNT_SQL = missing_profile_sql("car_listings", CAR_LISTINGS_SCHEMA)
 
 
 def correlation_example(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,13 +335,7 @@ def sum_numbers_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "number_lines").select("line", sum_numbers("line").alias("total"))
 
 
-def _sum_numbers_sql() -> str:
-    from tablekit.plans.numbers import NUMBER_LINE_SUMS_SQL
-
-    return NUMBER_LINE_SUMS_SQL
-
-
-SUM_NUMBERS_SQL = _sum_numbers_sql()
+SUM_NUMBERS_SQL = numbers.NUMBER_LINE_SUMS_SQL
 
 
 def bucketize_example(spark: SparkSession, tables_dir: str) -> DataFrame:

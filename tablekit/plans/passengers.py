@@ -29,6 +29,7 @@ from tablekit.operators.aggregates import (
 from tablekit.operators.custom import apply_scalar
 from tablekit.operators.positions import row_at
 from tablekit.operators.relational import drop_incomplete, first_rows, select_positions, sort_keys
+from tablekit.plans.flights import missing_profile_sql
 from tablekit.sources.csv import read_csv, read_csv_headerless, read_csv_range
 from tablekit.sources.schemas import PASSENGERS_SCHEMA
 from tablekit.sources.tables import load_table
@@ -426,13 +427,7 @@ def age_bands_udf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return age_bands_udf(_passengers(spark, tables_dir))
 
 
-def _missing_profile_sql() -> str:
-    from tablekit.plans.flights import missing_profile_sql
-
-    return missing_profile_sql("passengers", PASSENGERS_SCHEMA)
-
-
-PASSENGER_MISSING_PROFILE_SQL = _missing_profile_sql()
+PASSENGER_MISSING_PROFILE_SQL = missing_profile_sql("passengers", PASSENGERS_SCHEMA)
 
 
 def completeness_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
