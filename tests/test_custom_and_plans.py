@@ -103,3 +103,20 @@ def test_plans_have_no_cartesian_product_or_python(spark, data_dir, build):
 def test_flight_answers_scans_once(spark, data_dir):
     table = load_table(spark, os.path.join(data_dir, "sf0.01"), "flights")
     assert _plan(flights.flight_answers(table)).count("FileScan parquet") == 1
+
+
+USER_CODE_JOBS = {"age_bands_udf", "apply_scalar", "chunked_cancellations", "flat_map_rows", "map_reduce", "student_courses"}
+POSITION_JOBS = {"row_at", "first_rows", "passenger_at_position", "oldest_passengers"}
+
+
+def test_every_job_plan_shape(spark, data_dir):
+    from tablekit.__main__ import available_jobs
+
+    where = os.path.join(data_dir, "sf0.01")
+    for name, (job, _) in available_jobs().items():
+        plan = _plan(job(spark, where))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        python = any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"))
+        assert python == (name in USER_CODE_JOBS), name
+        if " Window " in plan or "+- Window" in plan:
+            assert name in POSITION_JOBS, name
