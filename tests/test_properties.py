@@ -56,3 +56,25 @@ def test_co_workers_are_symmetric(spark, data_dir):
     pairs = shifts.shift_coworkers(load_table(spark, os.path.join(data_dir, "sf0.01"), "shift_lines"))
     found = {(r[0], r[1]): r[2] for r in pairs.collect() if r[1] is not None}
     assert all(found[(b, a)] == n for (a, b), n in found.items())
+
+
+@settings(max_examples=4, deadline=None)
+@given(split_bytes=st.sampled_from(["2048", "8192", "65536", "134217728"]), skip=st.integers(0, 2500), n=st.integers(0, 600))
+def test_row_ranges_ignore_file_splits(spark, split_bytes, skip, n):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tablekit.sources import read_csv_range, write_csv
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "rows")
+    data = spark.range(0, 2000).select(F.col("id"), F.concat(F.lit("v"), F.col("id")).alias("v"))
+    write_csv(data.repartitionByRange(3, "id").sortWithinPartitions("id"), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = [r["id"] for r in read_csv_range(spark, path, skip, n, schema=data.schema).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == list(range(skip, min(skip + n, 2000)))
