@@ -120,3 +120,13 @@ def test_every_job_plan_shape(spark, data_dir):
         assert python == (name in USER_CODE_JOBS), name
         if " Window " in plan or "+- Window" in plan:
             assert name in POSITION_JOBS, name
+
+
+def test_matrix_chain_shuffles_once(spark, data_dir):
+    from tablekit.operators import matrix_chain
+
+    where = os.path.join(data_dir, "sf0.01")
+    a, b = load_table(spark, where, "matrix_cells"), load_table(spark, where, "factor_cells")
+    plan = _plan(matrix_chain(a, b, 5))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("BroadcastHashJoin") == 5
