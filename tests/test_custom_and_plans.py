@@ -130,3 +130,10 @@ def test_matrix_chain_shuffles_once(spark, data_dir):
     plan = _plan(matrix_chain(a, b, 5))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("BroadcastHashJoin") == 5
+
+
+def test_co_workers_read_the_checkpointed_members(spark, data_dir):
+    lines = load_table(spark, os.path.join(data_dir, "sf0.01"), "shift_lines")
+    plan = _plan(shifts.shift_coworkers(lines))
+    assert spark.sparkContext.getCheckpointDir()
+    assert "FileScan" not in plan and "Scan ExistingRDD" in plan
