@@ -10,6 +10,7 @@ reproducible and needs no driver-side sampling. Every passenger is scored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -69,10 +70,20 @@ def survival_pipeline() -> Pipeline:
 
 
 def train_survival_model(passengers: DataFrame) -> PipelineModel:
-    """Fit the pipeline on the training share of labelled passengers."""
+    """Fit the pipeline on the training share of labelled passengers.
+
+    The fitting stages each pass over the training rows (indexing, imputing,
+    then the optimiser's iterations), so those rows are kept in executor
+    memory (spilling to disk) for the fit and released afterwards. A lost
+    block is recomputed from the scan.
+    """
     features = passenger_features(passengers)
     train = features.filter(in_training(F.col("PassengerId")) & F.col("label").isNotNull())
-    return survival_pipeline().fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return survival_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def survival_classifier(passengers: DataFrame, model: PipelineModel | None = None) -> DataFrame:
