@@ -107,3 +107,16 @@ def test_text_lines_with_record_separator(spark, scratch_dir):
     assert sorted(r["value"] for r in back.collect()) == sorted(["a notice", "multi\nline\nnotice", ""])
     with_path = read_lines(spark, path, line_sep="\x1e", with_path=True)
     assert with_path.columns == ["value", "path"]
+
+
+def test_flight_csv_round_trip_is_exact(spark, data_dir, scratch_dir):
+    from tablekit.plans.flights import read_flights_csv
+
+    table = load_table(spark, os.path.join(data_dir, "odd"), "flights")
+    path = os.path.join(scratch_dir, "flights")
+    write_csv(table, path)
+    back = read_flights_csv(spark, path)
+    assert back.columns == table.columns
+    assert [f.dataType for f in back.schema.fields] == [f.dataType for f in table.schema.fields]
+    assert back.exceptAll(table).count() == 0
+    assert table.exceptAll(back).count() == 0
