@@ -1,38 +1,11 @@
-"""Small helpers shared by the operators of this package."""
+"""What several operators of this package share."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that driver and executors share.
-
-    It comes from ``spark.checkpoint.dir``. Where the session names none (a
-    local run), a new temporary folder is set.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        named = context.getConf().get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="run-"))
-    return context.getCheckpointDir()
-
-
-def new_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder once and read from there afterwards."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the ids that classifiers never learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0

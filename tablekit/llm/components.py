@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.common import checkpointed
+from tablekit.checkpoints import checkpointed
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
