@@ -26,10 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this position the top-k plan (which keeps position + 1 rows per task)
-# gives way to the range-partitioned plan.
-TOP_K_POSITION_LIMIT = 10_000
-
+from tablekit.checkpoints import checkpointed
 
 # A position range spanning at most this many rows broadcasts its split table:
 # each split that overlaps the range holds at least one of its rows.
@@ -106,11 +103,14 @@ def file_order_range(scan: DataFrame, skip: int, n: int | None, name: str = "pos
 
 
 def _sorted_tagged(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """Rows with their range partition and an id that grows within it, written once.
+
+    Partition sizes and rows are both read from the written table: planned
+    twice, a range shuffle may cut the rows at different places.
+    """
     ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return ranged.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
+    return checkpointed(
+        ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
     )
 
 
@@ -127,13 +127,10 @@ def with_sorted_position(df: DataFrame, order_by: Sequence[Column], name: str =
 def row_at(df: DataFrame, position: int, order_by: Sequence[Column]) -> DataFrame:
     """The row with exactly ``position`` rows before it under ``order_by``.
 
-    No row when ``position`` is at or past the row count. Small positions use a
-    top-k plan; larger ones rank rows over range partitions.
+    No row when ``position`` is at or past the row count.
     """
     if position < 0:
         raise ValueError("position must not be negative")
-    if position < TOP_K_POSITION_LIMIT:
-        return df.orderBy(*order_by).offset(position).limit(1)
     placed = _attach_offsets(
         _sorted_tagged(df, order_by), ["_part"], "_position", position, position + 1, few_groups=True
     )
@@ -143,13 +140,9 @@ def row_at(df: DataFrame, position: int, order_by: Sequence[Column]) -> DataFram
 def leading_rows(df: DataFrame, order_by: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows under ``order_by``, in that order.
 
-    Small ``n`` is a top-k plan. Larger ``n`` ranks rows over range partitions
-    and keeps those ranked below ``n``, so no task holds all ``n`` rows; the
-    result stays range-partitioned and sorted, hence in order.
+    Rows are ranked over range partitions, so no task holds all ``n`` rows.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    if n <= TOP_K_POSITION_LIMIT:
-        return df.orderBy(*order_by).limit(n)
     placed = _attach_offsets(_sorted_tagged(df, order_by), ["_part"], "_position", 0, n, few_groups=True)
-    return placed.filter(F.col("_position") < n).drop("_position")
+    return placed.filter(F.col("_position") < n).orderBy("_position").drop("_position")
