@@ -111,16 +111,22 @@ def grow(values: np.ndarray, depth: int, rng: np.random.Generator) -> Branching
     )
 
 
-def leaves(tree: Branching | None, values: np.ndarray, margin: int, rows: np.ndarray, name: int = 1) -> Iterator[tuple[int, np.ndarray]]:
-    """(leaf, rows that it must see), where pairs within ``margin`` always share a leaf."""
-    if not len(rows):
-        return
+def leaves(tree: Branching | None, values: np.ndarray, margin: int, name: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """(leaf, quarters that it must see), where pairs within ``margin`` always share a leaf."""
     if tree is None:
-        yield name, rows
+        yield name, values
         return
-    distance = np.bitwise_count(values[rows] ^ tree.point).astype(np.int64)
-    yield from leaves(tree.inner, values, margin, rows[distance <= tree.radius], 2 * name)
-    yield from leaves(tree.outer, values, margin, rows[distance > tree.radius - margin], 2 * name + 1)
+    distance = np.bitwise_count(values ^ tree.point).astype(np.int64)
+    yield from leaves(tree.inner, values[distance <= tree.radius], margin, 2 * name)
+    yield from leaves(tree.outer, values[distance > tree.radius - margin], margin, 2 * name + 1)
+
+
+def leaf_table(tree: Branching | None, margin: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves of every possible quarter: those of quarter v are ``found[ends[v - 1] : ends[v]]``."""
+    parts = list(leaves(tree, np.arange(1 << 16, dtype=np.uint16), margin))
+    values = np.concatenate([seen for _, seen in parts])
+    names = np.repeat([name for name, _ in parts], [len(seen) for _, seen in parts])
+    return np.cumsum(np.bincount(values, minlength=1 << 16)), names[np.argsort(values, kind="stable")].astype(np.int32)
 
 
 def linked(left: np.ndarray, right: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,14 +166,17 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     depth = min(MAX_DEPTH, max(0, math.ceil(math.log(max(1, rows) / LEAF_ROWS) / -math.log(BRANCH_SHARE))))
     sample = fps.orderBy(F.xxhash64("fp"), "fp").limit(SAMPLE_ROWS).toPandas()["fp"].to_numpy(np.int64)
     rng = np.random.default_rng(SEED)
-    trees = [grow(quarter(sample, q), depth, rng) for q in range(QUARTERS)]
+    tables = [leaf_table(grow(quarter(sample, q), depth, rng), margin) for q in range(QUARTERS)]
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = batch["fp"].to_numpy(np.int64)
-            for q, tree in enumerate(trees):
-                for leaf, at in leaves(tree, quarter(values, q), margin, np.arange(len(values))):
-                    yield pd.DataFrame({"leaf": leaf * QUARTERS + q, "fp": values[at]})
+            for q, (ends, found) in enumerate(tables):
+                own = quarter(values, q).astype(np.int64)
+                starts = np.where(own > 0, ends[own - 1], 0)
+                copies = ends[own] - starts
+                place = np.arange(copies.sum()) + np.repeat(starts - (np.cumsum(copies) - copies), copies)
+                yield pd.DataFrame({"leaf": found[place].astype(np.int64) * QUARTERS + q, "fp": np.repeat(values, copies)})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows["block"] == rows["i"]
