@@ -92,8 +92,11 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def predict(self, x: np.ndarray) -> tuple[str, float]:
-        """The language of a feature vector and its probability among the codewords."""
+    def predict(self, text: str) -> tuple[str, float]:
+        """The language of a text and its probability among the codewords."""
+        x = features(text) if self.languages else None
+        if x is None:
+            return UNKNOWN, 0.0
         margins = x @ self.weights + self.bias
         losses = np.logaddexp(0, -self.codes * margins).sum(axis=1)
         shares = np.exp(losses.min() - losses)
@@ -143,9 +146,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            vectors = [features(t) if model.languages else None for t in texts]
-            found = [(UNKNOWN, 0.0) if x is None else model.predict(x) for x in vectors]
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     return F.pandas_udf(run, "lang_pred string, score double")(F.coalesce(text, F.lit("")))
 
