@@ -156,7 +156,9 @@ def correlation_expr(df: DataFrame, x: str, y: str, missing: str = "zero") -> Co
         vx, vy = F.when(both, vx), F.when(both, vy)
     else:
         raise ValueError("missing must be 'zero' or 'skip'")
-    return F.try_divide(F.covar_pop(vx, vy), F.stddev_pop(vx) * F.stddev_pop(vy))
+    # Rounding can leave a constant column a deviation above 0, so compare its extremes.
+    varies = (F.min(vx) < F.max(vx)) & (F.min(vy) < F.max(vy))
+    return F.when(varies, F.try_divide(F.covar_pop(vx, vy), F.stddev_pop(vx) * F.stddev_pop(vy)))
 
 
 def group_concat(df: DataFrame, keys: Sequence[str], column: str, sep: str = ",", name: str = "joined") -> DataFrame:

@@ -5,20 +5,16 @@ computed as a join on the group key. To keep the join small every input is
 first reduced to one row per (group, member) with its multiplicity, so a group
 holding many copies of a few members joins a few rows, not all its lines.
 
-A group with very many distinct members would still land in one join task.
-Such hot groups are salted: their left rows are spread over ``ceil(k / chunk)``
-buckets by a hash of the member, and their right rows are copied to every
-bucket. Only hot groups pay the copies. The list of hot groups (one row per
-group above the threshold) is joined without a hint: adaptive execution
-broadcasts it when its measured size is small and otherwise keeps a
-skew-aware shuffle join. The pair terms are partially aggregated before the
-final shuffle.
-
-Sizing the groups reads the (group, member) table a second time, so that
-table is first written once to the session's checkpoint directory
-(``DataFrame.checkpoint``), which also cuts the lineage before the join.
-Without a checkpoint directory no group is salted and adaptive execution's
-skew-join handling splits large join partitions instead.
+A group with very many distinct members would still land in one join task, and
+its pairs grow with the square of its size. So the members of every group are
+cut into blocks by a hash, and each block meets each block of its group under a
+key of its own: no join key holds more pairs than two blocks can form. A group
+that fits in one block is joined as it is. The pair terms are partially
+aggregated before the final shuffle.
+
+Sizing the groups reads the (group, member) table a second time, so that table
+is first written once to the shared checkpoint folder, which also cuts the
+lineage before the join.
 """
 
 from __future__ import annotations
@@ -28,29 +24,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.checkpoints import checkpointed
+
 
 def _members(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     return df.groupBy(*group, F.col(member).alias("_member")).agg(F.count(F.lit(1)).alias("_m"))
 
 
-# Groups with more distinct members than this are split across join tasks,
-# in buckets of about SALT_CHUNK members each.
-HOT_GROUP_MEMBERS = 20_000
-SALT_CHUNK = 5_000
+# About so many distinct members of a group make a block.
+BLOCK_MEMBERS = 2_000
 
 
-def _salted_sides(
-    members: DataFrame, group: Sequence[str], hot_members: int, chunk: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_k"))
-    hot = sizes.filter(F.col("_k") > hot_members).select(
-        *group, F.ceil(F.col("_k") / F.lit(chunk)).cast("int").alias("_salts")
-    )
-    tagged = members.join(hot, list(group), "left")
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    left = tagged.withColumn("_salt", F.pmod(F.xxhash64(F.col("_member")), salts).cast("int")).drop("_salts")
-    right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return left, right, [*group, "_salt"]
+def _in_blocks(members: DataFrame, group: Sequence[str], block_members: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of the self-join, each copied to every block it has to meet."""
+    sizes = members.groupBy(*[F.col(g).alias(f"_of_{g}") for g in group]).agg(F.count(F.lit(1)).alias("_k"))
+    same = [members[g].eqNullSafe(sizes[f"_of_{g}"]) for g in group]
+    blocks = F.ceil(F.col("_k") / F.lit(block_members)).cast("int")
+    tagged = members.join(sizes, same).select(*group, "_member", "_m", "_k", blocks.alias("_blocks"))
+    own = F.pmod(F.xxhash64(F.col("_member")), F.col("_blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = tagged.withColumn("_i", own).withColumn("_j", every)
+    right = tagged.withColumn("_j", own).withColumn("_i", every)
+    return left, right, [*group, "_i", "_j"]
 
 
 def co_occurrence(
@@ -59,8 +54,7 @@ def co_occurrence(
     member: str,
     include_solo: bool = True,
     distinct_members: bool = False,
-    hot_members: int = HOT_GROUP_MEMBERS,
-    salt_chunk: int = SALT_CHUNK,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Ordered pairs of different members sharing a group: (member_a, member_b, n).
 
@@ -71,21 +65,14 @@ def co_occurrence(
     Both (a, b, n) and (b, a, n) are always present. A NULL group value is
     one group, as in ``groupBy``.
 
-    One self-join on the group key does both: a member row that finds no
-    other member in its group is a solo group exactly when its multiplicity
-    is 1, so solo rows come out of a left outer join instead of a second
-    aggregation over the groups. Groups with more than ``hot_members``
-    distinct members are salted (see the module notes); the (group, member)
-    table is checkpointed when the session has a checkpoint directory, which
-    runs one job when this function is called.
+    One self-join does both: the only member of a group finds no other, so solo
+    rows come out of a left outer join instead of a second aggregation over the
+    groups. The (group, member) table is checkpointed, which runs one job when
+    this function is called.
     """
-    members = _members(df, group, member)
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        members = members.checkpoint(eager=True)
-        left, right, keys = _salted_sides(members, group, hot_members, salt_chunk)
-    else:
-        left, right, keys = members, members, list(group)
-    a = left.select(*keys, F.col("_member").alias("member_a"), F.col("_m").alias("_ma"))
+    members = checkpointed(_members(df, group, member))
+    left, right, keys = _in_blocks(members, group, block_members)
+    a = left.select(*keys, F.col("_member").alias("member_a"), F.col("_m").alias("_ma"), "_k")
     b = right.select(*keys, F.col("_member").alias("member_b"), F.col("_m").alias("_mb"))
     on = [a[k].eqNullSafe(b[k]) for k in keys] + [a["member_a"] != b["member_b"]]
     solo = include_solo and not distinct_members
@@ -94,7 +81,7 @@ def co_occurrence(
         weight = F.lit(1).cast("long")
     else:
         weight = F.coalesce(F.col("_ma") * F.col("_mb"), F.lit(1).cast("long"))
-    terms = joined.select("member_a", "member_b", F.col("_mb").isNull().alias("_alone"), "_ma", weight.alias("_w"))
+    terms = joined.select("member_a", "member_b", F.col("_mb").isNull().alias("_alone"), "_ma", "_k", weight.alias("_w"))
     if solo:
-        terms = terms.filter(~F.col("_alone") | (F.col("_ma") == 1))
+        terms = terms.filter(~F.col("_alone") | ((F.col("_ma") == 1) & (F.col("_k") == 1)))
     return terms.groupBy("member_a", "member_b").agg(F.sum("_w").alias("n"))

@@ -12,8 +12,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input.
+    Every partition contributes at most ``max_rows + 1`` rows, so keep the limit
+    well below the size of a large input.
     """
     return df.limit(max_rows + 1).count() <= max_rows
 

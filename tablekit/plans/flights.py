@@ -508,3 +508,23 @@ def chunked_cancellations_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_percentiles(_flights(spark, tables_dir))
+
+
+def duplicate_flight_rows(flights: DataFrame) -> DataFrame:
+    """Per (year, month): all rows, different rows, and whole-row copies of another row."""
+    distinct = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    months = distinct.groupBy(F.col("Year").alias("year"), F.col("Month").alias("month")).agg(
+        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+    )
+    return months.withColumn("n_copies", F.col("n_rows") - F.col("n_distinct"))
+
+
+DUPLICATE_FLIGHT_ROWS_SQL = """
+SELECT Year AS year, Month AS month, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct,
+       CAST(sum(c) - count(*) AS BIGINT) AS n_copies
+FROM (SELECT *, count(*) AS c FROM flights GROUP BY ALL) GROUP BY Year, Month
+"""
+
+
+def duplicate_flight_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_flight_rows(_flights(spark, tables_dir))

@@ -17,11 +17,6 @@ from tablekit.sources.text import read_lines
 
 NEEDLE = "notice"
 
-# Record separator used when log files hold lines that themselves contain
-# newlines: ASCII RS (0x1E) ends each record instead of \n.
-RECORD_SEPARATOR = "\x1e"
-
-
 def read_log_lines(spark: SparkSession, path: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
     """Log text files as (line); ``line_sep`` ends each line when not newline."""
     return read_lines(spark, path, line_sep=line_sep).select(F.col("value").alias("line"))

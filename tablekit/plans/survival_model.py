@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from tablekit.sources.tables import load_table
 TRAIN_BUCKETS = 8
 
 _CATEGORIES = ("sex_key", "embarked_key", "title_key")
+CATEGORY_FEATURES = 256
 _NUMERIC = ("Pclass", "SibSp", "Parch", "age", "fare", "age_missing", "fare_missing", "has_cabin")
 
 
@@ -55,24 +56,20 @@ def passenger_features(passengers: DataFrame) -> DataFrame:
 
 
 def survival_pipeline() -> Pipeline:
-    indexer = StringIndexer(
-        inputCols=list(_CATEGORIES), outputCols=[f"{c}_idx" for c in _CATEGORIES], handleInvalid="keep"
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in _CATEGORIES], outputCols=[f"{c}_vec" for c in _CATEGORIES], handleInvalid="keep"
-    )
+    # Hashing gives the categories a fixed number of features, however many titles the names hold.
+    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=CATEGORY_FEATURES)
     imputer = Imputer(inputCols=["age", "fare"], outputCols=["age", "fare"], strategy="median")
     assembler = VectorAssembler(
-        inputCols=[*_NUMERIC, *[f"{c}_vec" for c in _CATEGORIES]], outputCol="features", handleInvalid="keep"
+        inputCols=[*_NUMERIC, "categories"], outputCol="features", handleInvalid="keep"
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[indexer, encoder, imputer, assembler, model])
+    return Pipeline(stages=[hasher, imputer, assembler, model])
 
 
 def train_survival_model(passengers: DataFrame) -> PipelineModel:
     """Fit the pipeline on the training share of labelled passengers.
 
-    The fitting stages each pass over the training rows (indexing, imputing,
+    The fitting stages each pass over the training rows (imputing,
     then the optimiser's iterations), so those rows are kept in executor
     memory (spilling to disk) for the fit and released afterwards. A lost
     block is recomputed from the scan.

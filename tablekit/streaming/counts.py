@@ -74,7 +74,9 @@ def published_counts(
     schema = StructType([*key_fields, StructField("n", LongType()), StructField(BATCH_COLUMN, LongType())])
     try:
         changes = spark.read.schema(schema).parquet(output_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         changes = spark.createDataFrame([], schema)
     latest = F.max_by(F.col("n"), F.col(BATCH_COLUMN))
     if keys:

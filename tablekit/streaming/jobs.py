@@ -44,13 +44,15 @@ def start_cancellation_counts(
     """Count cancelled flights per airline for one month over arriving flight CSV files.
 
     Files are read with the declared flight schema and a header row. Late
-    rows (an old date in a new file) are simply counted when they arrive.
+    rows (an old date in a new file) are simply counted when they arrive. A row
+    that does not fit the schema stops the stream.
     """
     reader = (
         spark.readStream.schema(FLIGHTS_SCHEMA)
         .options(**CSV_DIALECT)
         .options(**CSV_READ_OPTIONS)
         .option("header", "true")
+        .option("mode", "FAILFAST")
         .option("multiLine", str(multi_line).lower())
     )
     if max_files_per_trigger:

@@ -156,10 +156,7 @@ def test_first_rows_and_row_at(spark):
     assert row_at(df, 50, [F.col("k").asc()]).count() == 0
 
 
-def test_first_rows_many_uses_ranges(spark, monkeypatch):
-    import tablekit.operators.positions as positions
-
-    monkeypatch.setattr(positions, "TOP_K_POSITION_LIMIT", 5)
+def test_first_rows_many_uses_ranges(spark):
     df = spark.range(0, 500).select(((F.col("id") * 37) % 500).alias("k")).repartition(6)
     got = [r["k"] for r in first_rows(df, [F.col("k").desc()], 123).collect()]
     assert got == list(range(499, 499 - 123, -1))
@@ -171,10 +168,7 @@ def test_sorted_positions_span_partitions(spark):
     assert all(r["k"] == r["position"] for r in placed.collect())
 
 
-def test_row_at_large_position_uses_ranges(spark, monkeypatch):
-    import tablekit.operators.positions as positions
-
-    monkeypatch.setattr(positions, "TOP_K_POSITION_LIMIT", 5)
+def test_row_at_large_position_uses_ranges(spark):
     df = spark.range(0, 300).select(((F.col("id") * 37) % 300).alias("k")).repartition(5)
     assert row_at(df, 123, [F.col("k").asc()]).first()["k"] == 123
 
@@ -273,3 +267,19 @@ def test_matrix_chain_checkpoints_long_chains(spark):
 
 def test_same_rows_helper():
     assert same_rows([(1, 0.1 + 0.2)], [(1, 0.3)])
+
+
+def test_positions_hold_over_many_wide_rows(spark):
+    n = 400_000
+    df = spark.range(0, n).select(((F.col("id") * 7919) % n).alias("k"), F.repeat(F.lit("x"), 100).alias("wide"))
+    for position in (9_999, 10_000, 100_000, 250_000):
+        assert [r["k"] for r in row_at(df, position, [F.col("k").asc()]).collect()] == [position]
+    got = [r["k"] for r in first_rows(df, [F.col("k").asc()], 50_000).select("k").collect()]
+    assert got == list(range(50_000))
+
+
+@pytest.mark.parametrize("age", [29.7, 0.1])
+def test_correlation_with_a_constant_column_is_null(spark, age):
+    df = spark.range(0, 1001, numPartitions=3).select((F.col("id") % 2).alias("s"), F.lit(age).alias("a"))
+    assert correlation(df, "s", "a").first()[0] is None
+    assert correlation(df, "s", "a", missing="skip").first()[0] is None

@@ -25,6 +25,8 @@ CASES = [
     (flights.missing_departure_date_count, ["flights"], flights.MISSING_DEPARTURE_DATE_COUNT_SQL, False),
     (flights.flight_answers, ["flights"], flights.FLIGHT_ANSWERS_SQL, False),
     (flights.chunked_cancellations, ["flights"], flights.CHUNKED_CANCELLATIONS_SQL, False),
+    (flights.duplicate_flight_rows, ["flights"], flights.DUPLICATE_FLIGHT_ROWS_SQL, False),
+    (lambda lines: receipts.rejected_receipt_lines(lines).select("line"), ["receipt_lines"], receipts.REJECTED_RECEIPT_LINES_SQL, False),
     (flights.flights_daily_summary, ["flights"], flights.FLIGHTS_DAILY_SUMMARY_SQL, False),
     (flights.airline_monthly_cancellations, ["flights"], flights.AIRLINE_MONTHLY_CANCELLATIONS_SQL, False),
     (flights.route_airtime_summary, ["flights"], flights.ROUTE_AIRTIME_SUMMARY_SQL, False),

@@ -58,14 +58,14 @@ def _brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("hot_members", [20, 10**9])
-def test_co_occurrence_exact_with_a_hot_group(spark, skew_settings, hot_members):
+@pytest.mark.parametrize("block_members", [7, 10**9])
+def test_co_occurrence_exact_with_a_hot_group(spark, skew_settings, block_members):
     rows = _rows()
     df = spark.createDataFrame(rows, "g int, m string").repartition(8)
-    pairs = co_occurrence(df, ["g"], "m", hot_members=hot_members, salt_chunk=7)
+    pairs = co_occurrence(df, ["g"], "m", block_members=block_members)
     got = {(r[0], r[1]): r[2] for r in pairs.collect()}
     assert got == dict(_brute_force(rows))
-    shared = co_occurrence(df, ["g"], "m", distinct_members=True, hot_members=hot_members, salt_chunk=7)
+    shared = co_occurrence(df, ["g"], "m", distinct_members=True, block_members=block_members)
     groups: dict = {}
     for g, m in rows:
         groups.setdefault(g, set()).add(m)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tablekit.plans import enrolment, flights, logs
@@ -88,3 +90,25 @@ def test_log_stream_restarts_exactly(spark, data_dir, scratch_dir):
     _drop(second, os.path.join(source, "b"), 2, "text", line_sep="\x1e")
     start_log_match_count(spark, os.path.join(source, "*"), checkpoint, output, line_sep="\x1e").awaitTermination()
     assert log_match_total(spark, output).first()["n"] == logs.log_match_count(lines).first()["n"]
+
+
+def test_a_malformed_flight_stops_the_stream(spark, data_dir, scratch_dir):
+    table = load_table(spark, os.path.join(data_dir, "odd"), "flights").limit(2)
+    # A year that is no number, made up for this test.
+    broken = table.withColumns({"Year": F.lit("2021x"), "Month": F.lit(9), "Cancelled": F.lit(True)})
+    write_csv(broken, os.path.join(scratch_dir, "in"))
+    q = start_cancellation_counts(
+        spark, os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "out")
+    )
+    with pytest.raises(StreamingQueryException):
+        q.awaitTermination()
+
+
+def test_course_stream_restarts_exactly(spark, data_dir, scratch_dir):
+    table = load_table(spark, os.path.join(data_dir, "odd"), "enrolment_lines")
+    source, checkpoint, output = (os.path.join(scratch_dir, name) for name in ("source", "ckpt", "out"))
+    for name, part in zip("ab", _halves(table), strict=True):
+        _drop(part, os.path.join(source, name), 2, "text")
+        start_course_enrolment(spark, os.path.join(source, "*"), checkpoint, output).awaitTermination()
+    final = {r["course"]: r["n"] for r in course_counts(spark, output).collect()}
+    assert final == {r["course"]: r["n"] for r in enrolment.course_enrolment(table).collect()}
