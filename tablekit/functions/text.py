@@ -48,7 +48,7 @@ def split_field(c: str | Column, sep: str, index: int, strict: bool = True) -> C
 def tokenize(c: str | Column, skip: int = 0) -> Column:
     """Whitespace tokens of a string, in order, with the first ``skip`` dropped.
 
-    Like Python's ``str.split()``: no empty tokens, a blank string gives [].
+    Tokens end at Unicode white space. There are no empty tokens, a blank string gives [].
     """
     tokens = F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
     if skip <= 0:
