@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.checkpoints import checkpointed
 from tablekit.llm.common import held_out
 from tablekit.llm.labelled import labelled_sample
 from tablekit.llm.pretokens import WordMemory
@@ -204,9 +205,16 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = ROUNDS) -> ToxicityModel |
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = PER_CLASS
 ) -> ToxicityModel | None:
-    """Fit on a bounded sample of the rows of ``docs`` that ``labels`` marks with 0 or 1."""
+    """Fit on a bounded sample of the rows of ``docs`` that ``labels`` marks with 0 or 1.
+
+    The labels are sampled first, so that only a few texts are looked up and none are shuffled.
+    """
     marks = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).filter("_label in (0, 1)").distinct()
-    marked = docs.select(key, text).join(marks, F.col(key) == F.col("_key"))
+    counts = {r["_label"]: r["count"] for r in marks.groupBy("_label").count().collect()}
+    share = F.when(F.col("_label") == 1, per_class / max(1, counts.get(1, 0))).otherwise(per_class / max(1, counts.get(0, 0)))
+    draw = F.pmod(F.xxhash64("_key", F.lit(SEED)), F.lit(1 << 30)) / F.lit(1 << 30)
+    picked = F.broadcast(marks.filter(draw < share))
+    marked = checkpointed(docs.select(key, text).join(picked, F.col(key) == F.col("_key")))
     return fit_toxicity(labelled_sample(marked, "_label", per_class, key, text))
 
 
