@@ -130,7 +130,7 @@ def test_languages_of_held_out_documents(spark, data_dir, odd_docs):
 def test_toxicity_of_held_out_documents(spark, data_dir, odd_docs):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
-    model = fit_toxicity_model(docs, labels.filter("doc_id % 3 > 0"), per_class=600)
+    model = fit_toxicity_model(docs, labels.filter("doc_id % 3 > 0"))
     found = score_toxicity(docs.join(labels.filter("doc_id % 3 = 0"), "doc_id", "left_semi"), model).join(labels, "doc_id")
     clean, toxic = found.filter("toxic = 0"), found.filter("toxic = 1")
     assert clean.filter("predicted = 1").count() <= 0.02 * clean.count()
