@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablekit.checkpoints import new_path
 from tablekit.llm.bpe import ID_TYPE, encode_texts, vocabulary_path
 from tablekit.llm.common import held_out
-from tablekit.llm.language_id import UNKNOWN, fit_language_model, is_ambiguous, language_of
+from tablekit.llm.language_id import UNKNOWN, fit_language_model, language_of
 from tablekit.llm.mixing import mix_sources, repeat_by_copies
 from tablekit.llm.pretokens import load_ranks
 from tablekit.llm.simhash import drop_near_duplicates
@@ -24,7 +24,7 @@ from tablekit.sources.tables import load_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no letters, or several languages equally likely."""
     found = language_of(F.col("text"), fit_language_model(docs.filter(~held_out(F.col("doc_id")))))
-    return docs.filter((found["lang_pred"] != UNKNOWN) & ~is_ambiguous(found))
+    return docs.filter((found["lang_pred"] != UNKNOWN) & ~found["ambiguous"])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Every language has a codeword. One binary classifier per bit predicts that bit
 from the character n-grams of a text, and decoding picks the codeword with the
 smallest logistic loss, so a few wrong bits do no harm. Where the two best
-codewords have nearly the same loss, the text is flagged as ambiguous.
+codewords have nearly the same loss, the text is flagged as ambiguous. The
+classifiers also learn from mixes of two languages, whose bits are undecided
+where the codewords differ, so that such texts do come out between the two.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ BUCKETS = 1 << 13
 ORDERS = 3
 # Labelled documents per language that the classifiers are fitted on.
 PER_LANGUAGE = 400
-# A text is ambiguous when the best codeword has less than this probability.
-MIN_SCORE = 0.4
+# A text is ambiguous when the losses of its two best codewords differ by less than this for each
+# bit that tells them apart. Of held-out texts in one language, about 1 in 1,000 is below, and about
+# 1 in 100 when cut to 40 characters; of texts half in one language and half in another, most are.
+MIN_GAP = 0.75
 SEED = 7
 # Characters that are counted at a time.
 CHUNK_CHARS = 1 << 20
@@ -92,24 +96,39 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The language of a text and its probability among the codewords."""
+    def predict(self, text: str) -> tuple[str, float, bool]:
+        """The language of a text, its probability among the codewords and whether another is about as likely."""
         x = features(text) if self.languages else None
         if x is None:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         margins = x @ self.weights + self.bias
         losses = np.logaddexp(0, -self.codes * margins).sum(axis=1)
         shares = np.exp(losses.min() - losses)
-        best = int(losses.argmin())
-        return self.languages[best], float(shares[best] / shares.sum())
+        best, *others = np.argsort(losses, kind="stable")[:2].tolist()
+        ambiguous = any(losses[i] - losses[best] < MIN_GAP * (self.codes[i] != self.codes[best]).sum() for i in others)
+        return self.languages[best], float(shares[best] / shares.sum()), bool(ambiguous)
+
+
+def with_mixes(x: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add a mix of two texts for every other row, where the two differ in language.
+
+    Each text gives half of the n-grams, and the target of a bit is the mean of both.
+    """
+    rng = np.random.default_rng(SEED)
+    one = rng.permutation(len(x))[: len(x) // 2]
+    other = rng.integers(len(x), size=len(one))
+    differ = (targets[one] != targets[other]).any(axis=1)
+    one, other = one[differ], other[differ]
+    mixed = np.sqrt((x[one] ** 2 + x[other] ** 2) / 2)
+    return np.concatenate((x, mixed)), np.concatenate((targets, (targets[one] + targets[other]) / 2))
 
 
 def fit_bits(x: np.ndarray, targets: np.ndarray, steps: int = 300, rate: float = 20.0, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic regressions for all bits at once (targets of -1 and 1), by gradient descent with momentum."""
+    """Logistic regressions for all bits at once (targets from -1 to 1), by gradient descent with momentum."""
     weights, bias = np.zeros((x.shape[1], targets.shape[1])), np.zeros(targets.shape[1])
     speed, bias_speed = np.zeros_like(weights), np.zeros_like(bias)
     for _ in range(steps):
-        pull = targets / (1 + np.exp(np.clip(targets * (x @ weights + bias), -30, 30))) / len(x)
+        pull = ((targets + 1) / 2 - 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30)))) / len(x)
         speed = 0.9 * speed + rate * (x.T @ pull - decay * weights)
         bias_speed = 0.9 * bias_speed + pull.sum(axis=0)
         weights += speed
@@ -132,28 +151,24 @@ def fit_language_model(
         return LanguageModel([], codes, np.zeros((BUCKETS, 1)), np.zeros(1))
     x = np.stack([x for x, _ in known])
     place = {name: i for i, name in enumerate(languages)}
-    weights, bias = fit_bits(x, codes[[place[name] for _, name in known]])
+    weights, bias = fit_bits(*with_mixes(x, codes[[place[name] for _, name in known]]))
     return LanguageModel(languages, codes, weights, bias)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """(lang_pred, score) of a whole text, as a struct column.
+    """(lang_pred, score, ambiguous) of a whole text, as a struct column.
 
-    A null text, a text without letters and any text under a model that knows no
-    language get ``und`` with score 0.
+    ``ambiguous`` says that another language is about as likely. A null text, a
+    text without letters and any text under a model that knows no language get
+    ``und`` with score 0 and are not ambiguous.
     """
     ship_library()
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
-
-    return F.pandas_udf(run, "lang_pred string, score double")(F.coalesce(text, F.lit("")))
-
+            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "ambiguous"])
 
-def is_ambiguous(found: Column) -> Column:
-    """Whether another language of a :func:`language_of` result is about as likely."""
-    return (found["lang_pred"] != UNKNOWN) & (found["score"] < MIN_SCORE)
+    return F.pandas_udf(run, "lang_pred string, score double, ambiguous boolean")(F.coalesce(text, F.lit("")))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,7 +178,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
     an empty result.
     """
     found = docs.select(key, language_of(F.col(text), model).alias("_found"))
-    return found.select(key, "_found.lang_pred", "_found.score", is_ambiguous(F.col("_found")).alias("ambiguous"))
+    return found.select(key, "_found.lang_pred", "_found.score", "_found.ambiguous")
 
 
 def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,6 +127,18 @@ def test_languages_of_held_out_documents(spark, data_dir, odd_docs):
     assert features("12 ") is None
 
 
+@pytest.mark.parametrize("languages", [["de", "en"], ["de", "en", "es", "fr"]])
+def test_texts_in_two_languages_are_ambiguous(spark, data_dir, languages):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet")).filter(F.col("lang").isin(languages))
+    known = fit_language_model(docs.filter("doc_id % 3 > 0"))
+    texts = docs.filter("doc_id % 3 = 0 and length(text) >= 400").orderBy("doc_id").select("lang", "text").toPandas()
+    german, english = (texts["text"][texts["lang"] == lang].str[:400].tolist()[:200] for lang in ("de", "en"))
+    both = [known.predict(f"{one} {other}")[2] for one, other in zip(german, english)]
+    assert sum(both) >= 0.75 * len(both)
+    short = [known.predict(text[:60])[2] for text in german + english]
+    assert sum(short) <= 0.03 * len(short)
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir, odd_docs):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
