@@ -216,11 +216,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row per near-duplicate group: the one with the smallest key.
 
-    All columns stay as they are. Of rows that repeat a key, one stays.
+    All columns stay as they are. Keys may repeat or be null: rows are told apart
+    by their texts, since equal texts are always in one group.
     """
-    groups = near_duplicate_groups(docs, key, text)
-    kept = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([key])
+    marked = docs.withColumn("_digest", F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
+    groups = near_duplicate_groups(marked, "_digest", text).select("_digest", "component_id").distinct()
+    least = marked.groupBy("_digest").agg(F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"))).alias("least"))
+    first = least.join(groups, "_digest").groupBy("component_id").agg(F.min(F.struct("least", "_digest")).alias("first"))
+    kept = first.select(F.col("first._digest").alias("_kept"), F.col("first.least.key").alias("_key"))
+    same = (F.col("_digest") == F.col("_kept")) & F.col(key).eqNullSafe(F.col("_key"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["_digest"]).drop("_digest")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

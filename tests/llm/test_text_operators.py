@@ -97,6 +97,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_the_keys(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, one), (7, one.upper()), (3, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [((r["text"] or "").lower(), r["doc_id"]) for r in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {("", 3), (one, 7), (two, None), (three, 7)}
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(1, 60), f"s{i % 4}" if i % 5 else None) for i in range(2_000)]
