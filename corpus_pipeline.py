@@ -40,7 +40,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample and repeat documents until each source has its share of the words."""
-    return repeat_by_copies(mix_sources(docs)).select(docs.columns)
+    # Whole rows travel in one column, so that none of theirs is taken for one that the mix adds.
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+    return repeat_by_copies(mix_sources(rows)).select("_row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

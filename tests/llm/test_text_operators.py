@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_by_source
 from tablekit.llm.bpe import ID_TYPE, TreeEncoder, decode_ids, encode_texts, vocabulary_path
 from tablekit.llm.chat import ChatTemplate, chat_digests, escape, format_conversations, unescape
 from tablekit.llm.language_id import features, fit_language_model, predict_languages
@@ -125,6 +126,18 @@ def test_mix_of_odd_and_empty_tables(odd_docs):
     assert mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_columns_named_like_its_own(spark):
+    names = ["size", "source_size", "target", "copies", "part", "whole", "cut", "closing"]
+    rows = [(i, "w " * (i % 9), f"s{i % 3}", *range(i, i + len(names))) for i in range(300)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    mixed = mix_by_source(spark, docs, "")
+    plain = mix_by_source(spark, docs.select("doc_id", "text", "source"), "")
+    assert mixed.columns == docs.columns
+    assert sorted(r["doc_id"] for r in mixed.collect()) == sorted(r["doc_id"] for r in plain.collect())
+    assert set(map(tuple, mixed.collect())) <= set(rows)
+    assert mix_sources(docs).count() == len(rows)
+
+
 def test_languages_of_held_out_documents(spark, data_dir, odd_docs):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     known = fit_language_model(docs.filter("doc_id % 3 > 0"))
