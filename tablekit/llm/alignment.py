@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablekit.checkpoints import checkpointed, new_path
+from tablekit.llm.pretokens import WHITE_SPACE
 from tablekit.operators.custom import ship_library
 from tablekit.operators.sizing import broadcast_if_small
 from tablekit.sources.tables import load_table
@@ -39,11 +40,12 @@ RANGE_CHARS = 1 << 16
 # Fragments joined at a time.
 FAN = 8
 # Characters worked on at a time, and words whose alignment a task remembers.
-CHARS_AT_ONCE = 1_000_000
-REMEMBERED_WORDS = 300_000
+CHARS_AT_ONCE = 250_000
+REMEMBERED_WORDS = 200_000
 
 # A space that follows anything but white space starts a new token in both tokenizers.
 WORD_START = regex.compile(r"(?<=\S)(?= )")
+RUNS_INTO_SPACE = tuple(c + " " for c in WHITE_SPACE)
 # Where the split pattern of the byte-level tokenizer always ends a match.
 BYTE_CUT = regex.compile(r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})|(?<=[^\s\p{L}\p{N}'])(?=[\s\p{L}\p{N}])")
 SPACE_MARK = "▁"
@@ -66,12 +68,32 @@ class Tokens:
         return int(np.searchsorted(self.ends, end, "right"))
 
 
+def union(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The different values of two sorted arrays."""
+    both = np.sort(np.concatenate((one, other)), kind="stable")
+    return both[np.diff(both, prepend=-1) > 0]
+
+
+def common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The values that two sorted arrays without repeats share."""
+    both = np.sort(np.concatenate((one, other)), kind="stable")
+    return both[1:][np.diff(both) == 0]
+
+
+def words_of(text: str) -> list[str]:
+    """Cut " " + ``text`` before every space that follows anything but white space."""
+    text = " " + text
+    if any(pair in text for pair in RUNS_INTO_SPACE):
+        return WORD_START.split(text)
+    return [" " + word for word in text[1:].split(" ")]
+
+
 def links_of(a: Tokens, b: Tokens) -> np.ndarray:
     """All pairs of tokens that share bytes, as ``a << 16 | b``, for tokens over the same bytes.
 
     Between two neighbouring ends lies exactly one such pair.
     """
-    ends = np.union1d(a.ends, b.ends)
+    ends = union(a.ends, b.ends)
     left, right = a.ids[np.searchsorted(a.ends, ends)], b.ids[np.searchsorted(b.ends, ends)]
     return left.astype(np.int64) << 16 | right
 
@@ -99,7 +121,7 @@ class Fragment:
     def of(cls, a: Tokens, b: Tokens) -> Fragment:
         """The fragment of the tokens that end in a range."""
         none = (a[:0], b[:0])
-        ends = np.intersect1d(a.ends, b.ends)
+        ends = common(a.ends, b.ends)
         if not len(ends):
             return cls((a, b), None, np.zeros(0, np.int64), none)
         (i, j), (k, m) = (a.upto(ends[0]), a.upto(ends[-1])), (b.upto(ends[0]), b.upto(ends[-1]))
@@ -202,9 +224,9 @@ class WordTable:
         b = np.array([x for i in kept for x in b_ids[i]], np.int64)
         a, b = Tokens(a, np.cumsum(t.byte_sizes[a])), Tokens(b, np.cumsum(t.piece_sizes[b]))
         last = np.cumsum([len(words[i].encode()) for i in kept])
-        ends = np.intersect1d(a.ends, b.ends)
+        ends = common(a.ends, b.ends)
         texts, upto = group_texts(a, b, ends), np.searchsorted(ends, last, "right")
-        links = np.searchsorted(np.union1d(a.ends, b.ends), last, "right")
+        links = np.searchsorted(union(a.ends, b.ends), last, "right")
         sizes = np.zeros((len(words), 5), np.int64)
         sizes[kept] = np.column_stack(
             (*(np.diff(x, prepend=0) for x in (np.searchsorted(a.ends, last, "right"), np.searchsorted(b.ends, last, "right"), upto, links)), np.ones(len(kept)))
@@ -222,7 +244,7 @@ class WordTable:
         """One row for each text; see ``SUMMARY``."""
         if len(self.numbers) > REMEMBERED_WORDS:
             self.clear()
-        words = [WORD_START.split(" " + text) if text else [] for text in texts]
+        words = [words_of(text) if text else [] for text in texts]
         new = dict.fromkeys(w for own in words for w in own if w not in self.numbers)
         if new:
             self.add(list(new))
