@@ -17,14 +17,15 @@ def labelled_sample(
 
     Rows are picked by a hash of their key and text, so reruns agree. Rows
     without label or text are left out. Texts stay whole: where their total
-    length would pass ``max_chars``, fewer rows are taken.
+    length would pass ``max_chars``, fewer rows are taken. Without any labelled
+    text the sample is empty.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).dropna(
         subset=["text", "label"]
     )
     counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars"))
     shares = F.broadcast(
-        counts.withColumn("labels", F.lit(counts.count())).select(
+        counts.withColumn("labels", F.lit(max(1, counts.count()))).select(
             "label",
             F.least(F.lit(per_label) / F.col("n"), F.lit(max_chars) / F.col("labels") / F.greatest("chars", F.lit(1))).alias("share"),
         )

@@ -65,7 +65,7 @@ def features(text: str) -> np.ndarray | None:
     if not letters:
         return None
     shares = np.sqrt(counts)
-    return shares / np.linalg.norm(shares)
+    return (shares / np.linalg.norm(shares)).astype(np.float32)
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -109,23 +109,29 @@ class LanguageModel:
         return self.languages[best], float(shares[best] / shares.sum()), bool(ambiguous)
 
 
-def with_mixes(x: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add a mix of two texts for every other row, where the two differ in language.
+def with_mixes(rows: list[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all texts, and a mix of two texts for every other one, where the two differ in language.
 
-    Each text gives half of the n-grams, and the target of a bit is the mean of both.
+    Each text gives half of the n-grams, and the target of a bit is the mean of both. ``rows`` is
+    emptied on the way, so that the features are held once.
     """
     rng = np.random.default_rng(SEED)
-    one = rng.permutation(len(x))[: len(x) // 2]
-    other = rng.integers(len(x), size=len(one))
+    size = len(rows)
+    one = rng.permutation(size)[: size // 2]
+    other = rng.integers(size, size=len(one))
     differ = (targets[one] != targets[other]).any(axis=1)
     one, other = one[differ], other[differ]
-    mixed = np.sqrt((x[one] ** 2 + x[other] ** 2) / 2)
-    return np.concatenate((x, mixed)), np.concatenate((targets, (targets[one] + targets[other]) / 2))
+    x = np.empty((size + len(one), BUCKETS), np.float32)
+    for i in reversed(range(size)):
+        x[i] = rows.pop()
+    for i, (a, b) in enumerate(zip(one, other, strict=True), size):
+        x[i] = np.sqrt((x[a] ** 2 + x[b] ** 2) / 2)
+    return x, np.concatenate((targets, (targets[one] + targets[other]) / 2)).astype(np.float32)
 
 
 def fit_bits(x: np.ndarray, targets: np.ndarray, steps: int = 300, rate: float = 20.0, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Logistic regressions for all bits at once (targets from -1 to 1), by gradient descent with momentum."""
-    weights, bias = np.zeros((x.shape[1], targets.shape[1])), np.zeros(targets.shape[1])
+    weights, bias = np.zeros((x.shape[1], targets.shape[1]), np.float32), np.zeros(targets.shape[1], np.float32)
     speed, bias_speed = np.zeros_like(weights), np.zeros_like(bias)
     for _ in range(steps):
         pull = ((targets + 1) / 2 - 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30)))) / len(x)
@@ -144,14 +150,16 @@ def fit_language_model(
     Without any labelled text the model knows no language.
     """
     sample = labelled_sample(docs, label, per_language, key, text)
-    known = [(x, name) for x, name in zip(map(features, sample["text"]), sample["label"], strict=True) if x is not None]
+    known = [(x, name) for x, name in zip(map(features, sample.pop("text")), sample["label"], strict=True) if x is not None]
     languages = sorted({name for _, name in known})
     codes = codewords(len(languages)) if languages else np.zeros((0, 1))
     if not known:
         return LanguageModel([], codes, np.zeros((BUCKETS, 1)), np.zeros(1))
-    x = np.stack([x for x, _ in known])
     place = {name: i for i, name in enumerate(languages)}
-    weights, bias = fit_bits(*with_mixes(x, codes[[place[name] for _, name in known]]))
+    targets = codes[[place[name] for _, name in known]]
+    rows = [x for x, _ in known]
+    known.clear()
+    weights, bias = fit_bits(*with_mixes(rows, targets))
     return LanguageModel(languages, codes, weights, bias)
 
 

@@ -11,6 +11,7 @@ gets the highest score of its windows.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -148,17 +149,27 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = ROUNDS) -> ToxicityModel |
         return None
     share = float(toxic.mean())
     word_ids, run_ids = Vocabulary(), Vocabulary()
-    runs_of: dict[int, np.ndarray] = {}
+    # The runs of word i are every_run[run_ends[i] : run_ends[i + 1]].
+    every_run, run_ends = array("i"), array("q", [0])
     texts = []
-    for text in sample["text"]:
+    for text in sample.pop("text"):
         words = WORD.findall(text.lower())
-        ids = np.array([word_ids.number(w) for w in words], np.int64)
+        ids = np.array([word_ids.number(w) for w in words], np.int32)
         for i, w in zip(ids.tolist(), words, strict=True):
-            if i not in runs_of:
-                runs_of[i] = np.array([run_ids.number(r) for r in runs(w)], np.int32)
+            if i == len(run_ends) - 1:
+                every_run.extend([run_ids.number(r) for r in runs(w)])
+                run_ends.append(len(every_run))
         texts.append(ids)
+    every_run, run_ends = np.frombuffer(every_run, np.int32) if every_run else np.zeros(0, np.int32), np.frombuffer(run_ends, np.int64)
+
+    def runs_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of several words, the first of each word and their numbers."""
+        sizes = run_ends[words + 1] - run_ends[words]
+        firsts = np.cumsum(sizes) - sizes
+        return every_run[np.arange(sizes.sum()) + np.repeat(run_ends[words] - firsts, sizes)], firsts, sizes
+
     distinct = [np.unique(ids) for ids in texts]
-    held = [np.unique(np.concatenate([runs_of[i] for i in ids.tolist()] or [np.zeros(0, np.int32)])) for ids in distinct]
+    held = [np.unique(runs_of(ids)[0]) for ids in distinct]
     word_texts, word_toxic = word_ids.evidence(distinct, toxic)
     run_texts, run_toxic = run_ids.evidence(held, toxic)
 
@@ -166,10 +177,7 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = ROUNDS) -> ToxicityModel |
     for ids, own, label in zip(texts, distinct, toxic, strict=True):
         rows = np.zeros((len(own), INPUTS), np.float32)
         if len(own):
-            parts = [runs_of[i] for i in own.tolist()]
-            sizes = np.array([len(part) for part in parts])
-            firsts = np.cumsum(sizes) - sizes
-            of_runs = np.concatenate(parts)
+            of_runs, firsts, sizes = runs_of(own)
             of_runs = evidence(run_toxic[of_runs] - label, run_texts[of_runs] - 1, share)
             rows[:, 0] = evidence(word_toxic[own] - label, word_texts[own] - 1, share)
             rows[:, 1] = np.maximum.reduceat(of_runs, firsts)
@@ -186,7 +194,9 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = ROUNDS) -> ToxicityModel |
     rng = np.random.default_rng(SEED)
     network = new_parameters(INPUTS, HIDDEN, rng)
     adam = Adam(network, rate=0.02)
-    logits = cut(everything, starts, ends)[0].max(axis=(1, 2))  # before the first round: the strongest input
+    # Before the first round, the strongest input stands for a window's score.
+    parts = [slice(i, i + BATCH_WINDOWS) for i in range(0, len(starts), BATCH_WINDOWS)]
+    logits = np.concatenate([cut(everything, starts[part], ends[part])[0].max(axis=(1, 2)) for part in parts])
     for _ in range(rounds):
         best = np.lexsort((logits, text_of))[np.append(np.flatnonzero(np.diff(text_of)), len(text_of) - 1)]
         x, mask = cut(everything, starts[best], ends[best])
