@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,9 @@ from tablekit.operators.custom import ship_library
 from tablekit.sources.tables import load_table
 
 # The trie starts anew at this size, which bounds a task's memory and changes no count.
-TRIE_NODES = 400_000
+TRIE_NODES = 1_200_000
+# Words and pre-tokens whose counts are remembered.
+REMEMBERED = 600_000
 
 
 def rank_log_probabilities(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -37,7 +39,7 @@ class Node:
 
     score: float
     tokens: int
-    next: dict[int, Node] = field(default_factory=dict)
+    next: dict[int, Node] | None = None
 
 
 class UnigramTrie:
@@ -49,8 +51,8 @@ class UnigramTrie:
         self.limit = limit
         self.root = Node(0.0, 0)
         self.nodes = 0
-        self.matches = WordMemory(lambda match: self.count(match.encode()))
-        self.words = WordMemory(lambda word: sum(map(self.matches.__getitem__, SPLIT.findall(word))))
+        self.matches = WordMemory(lambda match: self.count(match.encode()), REMEMBERED)
+        self.words = WordMemory(lambda word: sum(map(self.matches.__getitem__, SPLIT.findall(word))), REMEMBERED)
 
     def forward(self, data: bytes, end: int, path: list[Node]) -> Node:
         """The node of ``data[:end]`` from those of all shorter prefixes; of equal scores, the fewest tokens."""
@@ -72,11 +74,14 @@ class UnigramTrie:
         path = [self.root]
         kept = len(data) <= 4 * REMEMBERED_CHARS
         for end, byte in enumerate(data, 1):
-            node = path[-1].next.get(byte)
-            if node is None:
+            known = path[-1].next
+            node = known and known.get(byte)
+            if not node:
                 node = self.forward(data, end, path)
                 if kept:
-                    path[-1].next[byte] = node
+                    if known is None:
+                        known = path[-1].next = {}
+                    known[byte] = node
                     self.nodes += 1
             path.append(node)
         return path[-1].tokens
