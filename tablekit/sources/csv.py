@@ -48,6 +48,7 @@ def read_csv(
     mode: str = "FAILFAST",
     multi_line: bool = False,
     sampling_ratio: float = 1.0,
+    corrupt: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header row into a typed table.
 
@@ -55,10 +56,13 @@ def read_csv(
     the schema (one pass). Without it types are inferred from the values,
     which reads the input once more (``sampling_ratio`` < 1 reads less).
     ``na_values`` are extra tokens read as missing; they need a schema.
-    ``mode='FAILFAST'`` stops on a malformed row instead of nulling it.
+    ``mode='FAILFAST'`` stops on a malformed row instead of nulling it. With
+    ``mode='PERMISSIVE'`` the schema's string column ``corrupt`` gets its text.
     """
     paths = [path] if isinstance(path, str) else list(path)
     reader = _reader(spark, header, mode, multi_line)
+    if corrupt:
+        reader = reader.option("columnNameOfCorruptRecord", corrupt)
     if schema is None:
         if na_values:
             raise ValueError("na_values needs a schema")
