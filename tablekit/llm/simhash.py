@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.checkpoints import checkpointed
-from tablekit.llm.components import component_roots
+from tablekit.operators.components import component_roots
 from tablekit.operators.custom import ship_library
 from tablekit.sources.tables import load_table
 
