@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    It comes from ``spark.checkpoint.dir``. Where the session names none (a
-    local run), a new temporary folder is set.
+    It comes from ``spark.checkpoint.dir``. Where a local session names none, a
+    new temporary folder is set; on a cluster the executors could not see it.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         named = context.getConf().get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="run-"))
     return context.getCheckpointDir()
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.checkpoints import checkpointed
 from tablekit.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
@@ -57,13 +58,6 @@ def gram(a: DataFrame, truncate_terms: bool = True) -> DataFrame:
     return terms.groupBy("i", "j").agg(F.sum("t").alias("v"))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage through the session's checkpoint directory when one is set."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def matrix_chain(
     a: DataFrame,
     b: DataFrame,
@@ -95,5 +89,5 @@ def matrix_chain(
         )
         current = terms.groupBy("i", "j").agg(F.sum("t").alias("v"))
         if checkpoint_every and step % checkpoint_every == 0 and step < steps:
-            current = _checkpoint(current)
+            current = checkpointed(current)
     return current

@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 
 from tablekit.checkpoints import checkpointed
 
+# Up to so many leading rows, every task keeps its own and one task merges them; nothing is sorted whole or written.
+TOP_ROWS = 10_000
+
 # A position range spanning at most this many rows broadcasts its split table:
 # each split that overlaps the range holds at least one of its rows.
 BROADCAST_RANGE_ROWS = 1_000_000
@@ -90,16 +93,35 @@ def with_file_position(scan: DataFrame, name: str = "position") -> DataFrame:
     return _attach_offsets(_file_tagged(scan), ["_file", "_block"], name)
 
 
+# For a range of up to so many rows, the files that hold it are listed and the others left unread.
+LISTED_RANGE_ROWS = 10_000
+
+
+def _files_of_range(scan: DataFrame, skip: int, n: int) -> tuple[DataFrame, int]:
+    """``scan`` cut to the files that hold the wanted rows, and how many rows lie in the files before them.
+
+    Each of these files holds a wanted row, so there are at most ``n``.
+    """
+    files = scan.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    before = F.coalesce(F.sum("rows").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = files.withColumn("start", before).filter((F.col("start") < skip + n) & (F.col("start") + F.col("rows") > skip))
+    held = placed.orderBy("start").collect()
+    return scan.filter(F.col("_metadata.file_path").isin([r["file"] for r in held])), held[0]["start"] if held else 0
+
+
 def file_order_range(scan: DataFrame, skip: int, n: int | None, name: str = "position") -> DataFrame:
     """Rows at file positions ``skip`` .. ``skip + n - 1`` (all remaining when ``n`` is None)."""
     if skip < 0 or (n is not None and n < 0):
         raise ValueError("skip and n must not be negative")
-    hi = None if n is None else skip + n
-    placed = _attach_offsets(_file_tagged(scan), ["_file", "_block"], name, skip, hi)
-    pred = F.col(name) >= skip
-    if n is not None:
-        pred = pred & (F.col(name) < skip + n)
-    return placed.filter(pred)
+    start = 0
+    if n is not None and n <= LISTED_RANGE_ROWS:
+        scan, start = _files_of_range(scan, skip, n)
+    lo, hi = skip - start, None if n is None else skip - start + n
+    placed = _attach_offsets(_file_tagged(scan), ["_file", "_block"], name, lo, hi)
+    pred = F.col(name) >= lo
+    if hi is not None:
+        pred = pred & (F.col(name) < hi)
+    return placed.filter(pred).withColumn(name, F.col(name) + start)
 
 
 def _sorted_tagged(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
@@ -127,10 +149,13 @@ def with_sorted_position(df: DataFrame, order_by: Sequence[Column], name: str =
 def row_at(df: DataFrame, position: int, order_by: Sequence[Column]) -> DataFrame:
     """The row with exactly ``position`` rows before it under ``order_by``.
 
-    No row when ``position`` is at or past the row count.
+    No row when ``position`` is at or past the row count. Deep positions are
+    found by counting the rows of range partitions.
     """
     if position < 0:
         raise ValueError("position must not be negative")
+    if position < TOP_ROWS:
+        return df.orderBy(*order_by).offset(position).limit(1)
     placed = _attach_offsets(
         _sorted_tagged(df, order_by), ["_part"], "_position", position, position + 1, few_groups=True
     )
@@ -140,9 +165,12 @@ def row_at(df: DataFrame, position: int, order_by: Sequence[Column]) -> DataFram
 def leading_rows(df: DataFrame, order_by: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows under ``order_by``, in that order.
 
-    Rows are ranked over range partitions, so no task holds all ``n`` rows.
+    Beyond ``TOP_ROWS`` they are ranked over range partitions, so that no task
+    holds them all.
     """
     if n < 0:
         raise ValueError("n must not be negative")
+    if n <= TOP_ROWS:
+        return df.orderBy(*order_by).limit(n)
     placed = _attach_offsets(_sorted_tagged(df, order_by), ["_part"], "_position", 0, n, few_groups=True)
     return placed.filter(F.col("_position") < n).orderBy("_position").drop("_position")

@@ -115,10 +115,8 @@ def sort_rows(
 def first_rows(df: DataFrame, order_by: Sequence[Column], n: int = 1) -> DataFrame:
     """The first ``n`` rows under an ordering, in that order.
 
-    Up to 10,000 rows this is a TakeOrderedAndProject: each task keeps its own
-    top ``n`` and only those reach the final merge, so no full sort happens.
-    Beyond that rows are ranked over range partitions (see
-    :func:`tablekit.operators.positions.leading_rows`).
+    For few rows every task keeps its own first ``n`` and no full sort happens
+    (see :func:`tablekit.operators.positions.leading_rows`).
     """
     return leading_rows(df, order_by, n)
 

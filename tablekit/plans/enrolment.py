@@ -9,15 +9,18 @@ costs one partial row per task.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tablekit.checkpoints import checkpointed
 from tablekit.functions.text import tokenize
 from tablekit.operators.aggregates import token_counts
 from tablekit.operators.custom import flat_map_rows
+from tablekit.operators.pairs import co_occurrence
+from tablekit.operators.sizing import broadcast_if_small
 from tablekit.plans.receipts import TOKENS_SQL
 from tablekit.sources.tables import load_table
 from tablekit.sources.text import read_lines
@@ -64,9 +67,11 @@ def student_course_rows(line: str | None) -> Iterable[tuple[str, str]]:
 STUDENT_COURSE_SCHEMA = StructType([StructField("student", StringType()), StructField("course", StringType())])
 
 
-def student_courses(lines: DataFrame) -> DataFrame:
-    """One (student, course) row per course mention, produced by a user function per line."""
-    return flat_map_rows(lines, ["line"], student_course_rows, STUDENT_COURSE_SCHEMA)
+def student_courses(
+    lines: DataFrame, rows_of_line: Callable[[str | None], Iterable[tuple[str, str]]] = student_course_rows
+) -> DataFrame:
+    """(student, course) rows that a user function makes of each line, by default one per course mention."""
+    return flat_map_rows(lines, ["line"], rows_of_line, STUDENT_COURSE_SCHEMA)
 
 
 STUDENT_COURSES_SQL = f"""
@@ -75,6 +80,45 @@ FROM (SELECT {TOKENS_SQL} AS t FROM enrolment_lines)
 """
 
 
+def course_suggestions(lines: DataFrame, k: int = 3) -> DataFrame:
+    """(student, rank, course, score): the ``k`` best courses that a student doesn't take yet.
+
+    A course scores the number of different students who take it together with each of the
+    student's own courses, added up; ties go to the course that sorts first. Students with the same
+    courses get the same suggestions, which are worked out once for each set of courses. A course
+    that most students take is one row of the table of pairs, however many they are.
+    """
+    tokens = lines.select(tokenize("line").alias("tokens")).filter(F.size("tokens") > 1)
+    taken = tokens.select(F.col("tokens")[0].alias("student"), F.explode(F.slice("tokens", 2, F.size("tokens"))).alias("course")).distinct()
+    taken = checkpointed(taken)
+    together = checkpointed(co_occurrence(taken, ["student"], "course", include_solo=False, distinct_members=True))
+    students = checkpointed(taken.groupBy("student").agg(F.array_sort(F.collect_set("course")).alias("own")))
+    pairs = together.select(F.col("member_a").alias("with"), F.col("member_b").alias("course"), "n")
+    scores = (
+        students.select("own").distinct().select("own", F.explode("own").alias("with"))
+        .join(broadcast_if_small(pairs), "with")
+        .filter(~F.array_contains("own", F.col("course")))
+        .groupBy("own", "course").agg(F.sum("n").alias("score"))
+    )
+    best = Window.partitionBy("own").orderBy(F.col("score").desc(), "course")
+    suggested = scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return students.join(suggested, "own").select("student", "rank", "course", "score")
+
+
+COURSE_SUGGESTIONS_SQL = f"""
+WITH taken AS (
+  SELECT DISTINCT t[1] AS student, unnest(t[2:]) AS course FROM (SELECT {TOKENS_SQL} AS t FROM enrolment_lines)
+), pairs AS (
+  SELECT a.course AS own, b.course, count(*) AS n FROM taken a JOIN taken b USING (student) WHERE a.course <> b.course GROUP BY ALL
+), scores AS (
+  SELECT t.student, p.course, CAST(sum(p.n) AS BIGINT) AS score FROM taken t JOIN pairs p ON p.own = t.course
+  WHERE NOT EXISTS (SELECT 1 FROM taken o WHERE o.student = t.student AND o.course = p.course) GROUP BY ALL
+)
+SELECT student, CAST(row_number() OVER (PARTITION BY student ORDER BY score DESC, course) AS INT) AS rank, course, score
+FROM scores QUALIFY rank <= 3
+"""
+
+
 # Jobs over a directory of Parquet tables: (spark, tables_dir) -> DataFrame.
 
 
@@ -92,3 +136,7 @@ def student_courses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def course_enrolment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return course_enrolment(_lines(spark, tables_dir))
+
+
+def course_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return course_suggestions(_lines(spark, tables_dir))

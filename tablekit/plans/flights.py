@@ -12,7 +12,7 @@ with the default parameters; tests compare the analyses with them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -239,25 +239,17 @@ def count_cancellations_chunk(chunk: pd.DataFrame, year: int = CANCEL_YEAR, mont
 CHUNK_COUNT_SCHEMA = StructType([StructField("airline", StringType()), StructField("n", LongType())])
 
 
-def chunked_cancellations(flights: DataFrame, year: int = CANCEL_YEAR, month: int = CANCEL_MONTH) -> DataFrame:
-    """Cancellations per airline from per-chunk partial counts merged by a sum.
+def chunked_cancellations(
+    flights: DataFrame, count_chunk: Callable[[pd.DataFrame], pd.DataFrame] = count_cancellations_chunk
+) -> DataFrame:
+    """Cancellations per airline from partial counts that user code makes of each chunk of flights.
 
-    The chunk function is ordinary pandas code run on every Arrow batch. Rows
-    that cannot count (another month, or not cancelled) are dropped on the
-    JVM first, where the predicate reaches the scan, so only candidate rows
-    and the four columns the function reads travel to Python. The function
-    applies the same test itself, so the result is what it would give on
-    every row. The merge is a sum, so the result equals
-    :func:`cancellations_by_airline` for any chunking.
+    ``count_chunk`` gets the chunks as they are, with the columns Airline, Year, Month and Cancelled,
+    and returns (airline, n). The counts are added up by airline, so the result doesn't depend on
+    how the flights are cut into chunks.
     """
-    inputs = flights.filter(cancelled_in(year, month)).select("Airline", "Year", "Month", "Cancelled")
-    return map_reduce(
-        inputs,
-        lambda chunk: count_cancellations_chunk(chunk, year, month),
-        CHUNK_COUNT_SCHEMA,
-        ["airline"],
-        [F.sum("n").alias("n")],
-    )
+    inputs = flights.select("Airline", "Year", "Month", "Cancelled")
+    return map_reduce(inputs, count_chunk, CHUNK_COUNT_SCHEMA, ["airline"], [F.sum("n").alias("n")])
 
 
 CHUNKED_CANCELLATIONS_SQL = CANCELLATIONS_BY_AIRLINE_SQL

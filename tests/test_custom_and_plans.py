@@ -7,6 +7,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,7 +107,8 @@ def test_flight_answers_scans_once(spark, data_dir):
 
 
 USER_CODE_JOBS = {"age_bands_udf", "apply_scalar", "chunked_cancellations", "flat_map_rows", "map_reduce", "student_courses"}
-POSITION_JOBS = {"row_at", "first_rows", "passenger_at_position", "oldest_passengers"}
+# Jobs that look at neighbouring rows; each window has a key that splits the rows up.
+KEYED_WINDOW_JOBS = {"late_aircraft_delays", "rebooking_waits", "course_suggestions", "log_incidents"}
 
 
 def test_every_job_plan_shape(spark, data_dir):
@@ -119,7 +121,7 @@ def test_every_job_plan_shape(spark, data_dir):
         python = any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"))
         assert python == (name in USER_CODE_JOBS), name
         if " Window " in plan or "+- Window" in plan:
-            assert name in POSITION_JOBS, name
+            assert name in KEYED_WINDOW_JOBS and not re.search(r"windowspecdefinition\([^ ,()]+ (ASC|DESC)", plan), name
 
 
 def test_matrix_chain_shuffles_once(spark, data_dir):

@@ -120,3 +120,12 @@ def test_flight_csv_round_trip_is_exact(spark, data_dir, scratch_dir):
     assert [f.dataType for f in back.schema.fields] == [f.dataType for f in table.schema.fields]
     assert back.exceptAll(table).count() == 0
     assert table.exceptAll(back).count() == 0
+
+
+def test_short_ranges_read_only_their_files(spark, scratch_dir):
+    spark.range(1_000).repartitionByRange(10, "id").write.option("header", "true").csv(f"{scratch_dir}/ids")
+    rows = read_csv_range(spark, f"{scratch_dir}/ids", 150, 200, schema="id long")
+    assert [r["id"] for r in rows.collect()] == list(range(150, 350))
+    scans = [line for line in rows._jdf.queryExecution().toString().splitlines() if "FileScan csv" in line]
+    assert scans and all("file_path" in line and "part-00009" not in line for line in scans)
+    assert read_csv_range(spark, f"{scratch_dir}/ids", 5_000, 3, schema="id long").count() == 0
