@@ -167,6 +167,7 @@ class TwoTokenizers:
     """Encode ranges of " " + text with both tokenizers."""
 
     def __init__(self, byte_model: bytes, piece_model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy, and each thread would hold memory
         self.byte = Tokenizer.from_str(byte_model.decode())
         self.byte.encode_special_tokens = True
         self.piece = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
