@@ -12,6 +12,9 @@ applies it to a whole table:
 * ``toxicity``     - toxicity scores from a recurrent network.
 * ``simhash``      - near-duplicate groups of SimHash fingerprints.
 * ``bpe``          - byte-level BPE encoding and decoding.
+* ``language_model`` - text probabilities from word counts and self-attention.
+* ``alignment``    - tokens of two tokenizers aligned over the same bytes.
+* ``collocations`` - phrases of words that occur together, from suffix trees.
 * ``language_id``  - language identification by error-correcting codes.
 
 Nothing else in the library imports this package.
