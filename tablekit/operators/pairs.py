@@ -12,6 +12,10 @@ key of its own: no join key holds more pairs than two blocks can form. A group
 that fits in one block is joined as it is. The pair terms are partially
 aggregated before the final shuffle.
 
+A small table of members can form very many pairs. The pairs are therefore
+estimated first, and where they are too many for one task, the join gets as many
+partitions as they need instead of as many as its input bytes suggest.
+
 Sizing the groups reads the (group, member) table a second time, so that table
 is first written once to the shared checkpoint folder, which also cuts the
 lineage before the join.
@@ -19,6 +23,7 @@ lineage before the join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,10 +38,12 @@ def _members(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
 
 # About so many distinct members of a group make a block.
 BLOCK_MEMBERS = 2_000
+# About so many pairs are left to one task.
+TASK_PAIRS = 50_000_000
 
 
-def _in_blocks(members: DataFrame, group: Sequence[str], block_members: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of the self-join, each copied to every block it has to meet."""
+def _in_blocks(members: DataFrame, group: Sequence[str], block_members: int, task_pairs: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of the self-join, each copied to every block it has to meet, and the columns to join by."""
     sizes = members.groupBy(*[F.col(g).alias(f"_of_{g}") for g in group]).agg(F.count(F.lit(1)).alias("_k"))
     same = [members[g].eqNullSafe(sizes[f"_of_{g}"]) for g in group]
     blocks = F.ceil(F.col("_k") / F.lit(block_members)).cast("int")
@@ -45,7 +52,14 @@ def _in_blocks(members: DataFrame, group: Sequence[str], block_members: int) ->
     every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     left = tagged.withColumn("_i", own).withColumn("_j", every)
     right = tagged.withColumn("_j", own).withColumn("_i", every)
-    return left, right, [*group, "_i", "_j"]
+    keys = [*group, "_i", "_j"]
+    pairs = sizes.agg(F.sum(F.col("_k").cast("double") * F.col("_k"))).first()[0] or 0.0
+    if pairs <= task_pairs:
+        return left, right, keys
+    # Adaptive execution leaves partitions alone whose number was asked for. In one column, null values are equal too.
+    parts = math.ceil(pairs / task_pairs)
+    left, right = (side.withColumn("_at", F.struct(*keys)).repartition(parts, "_at") for side in (left, right))
+    return left, right, ["_at"]
 
 
 def co_occurrence(
@@ -55,6 +69,7 @@ def co_occurrence(
     include_solo: bool = True,
     distinct_members: bool = False,
     block_members: int = BLOCK_MEMBERS,
+    task_pairs: int = TASK_PAIRS,
 ) -> DataFrame:
     """Ordered pairs of different members sharing a group: (member_a, member_b, n).
 
@@ -71,7 +86,7 @@ def co_occurrence(
     this function is called.
     """
     members = checkpointed(_members(df, group, member))
-    left, right, keys = _in_blocks(members, group, block_members)
+    left, right, keys = _in_blocks(members, group, block_members, task_pairs)
     a = left.select(*keys, F.col("_member").alias("member_a"), F.col("_m").alias("_ma"), "_k")
     b = right.select(*keys, F.col("_member").alias("member_b"), F.col("_m").alias("_mb"))
     on = [a[k].eqNullSafe(b[k]) for k in keys] + [a["member_a"] != b["member_b"]]

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,8 +20,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablekit.checkpoints import checkpointed
 from tablekit.functions.text import tokenize
 from tablekit.operators.aggregates import token_counts
-from tablekit.operators.custom import flat_map_rows
+from tablekit.operators.custom import flat_map_rows, ship_library
 from tablekit.operators.pairs import co_occurrence
+from tablekit.operators.positions import with_sorted_position
 from tablekit.operators.sizing import broadcast_if_small
 from tablekit.plans.receipts import TOKENS_SQL
 from tablekit.sources.tables import load_table
@@ -80,6 +83,13 @@ FROM (SELECT {TOKENS_SQL} AS t FROM enrolment_lines)
 """
 
 
+def _courses_taken(lines: DataFrame) -> DataFrame:
+    """(student, course): every different course of every student, computed once."""
+    tokens = lines.select(tokenize("line").alias("tokens")).filter(F.size("tokens") > 1)
+    courses = F.explode(F.slice("tokens", 2, F.size("tokens")))
+    return checkpointed(tokens.select(F.col("tokens")[0].alias("student"), courses.alias("course")).distinct())
+
+
 def course_suggestions(lines: DataFrame, k: int = 3) -> DataFrame:
     """(student, rank, course, score): the ``k`` best courses that a student doesn't take yet.
 
@@ -88,9 +98,7 @@ def course_suggestions(lines: DataFrame, k: int = 3) -> DataFrame:
     courses get the same suggestions, which are worked out once for each set of courses. A course
     that most students take is one row of the table of pairs, however many they are.
     """
-    tokens = lines.select(tokenize("line").alias("tokens")).filter(F.size("tokens") > 1)
-    taken = tokens.select(F.col("tokens")[0].alias("student"), F.explode(F.slice("tokens", 2, F.size("tokens"))).alias("course")).distinct()
-    taken = checkpointed(taken)
+    taken = _courses_taken(lines)
     together = checkpointed(co_occurrence(taken, ["student"], "course", include_solo=False, distinct_members=True))
     students = checkpointed(taken.groupBy("student").agg(F.array_sort(F.collect_set("course")).alias("own")))
     pairs = together.select(F.col("member_a").alias("with"), F.col("member_b").alias("course"), "n")
@@ -119,6 +127,61 @@ FROM scores QUALIFY rank <= 3
 """
 
 
+# Courses that one task gives their slots together.
+TIMETABLE_BLOCK = 2_000
+
+
+def _lowest_free_slots(block: pd.DataFrame) -> pd.DataFrame:
+    """Give each course, in order of place, the lowest slot that no clashing course before it has."""
+    slots: dict[int, int] = {}
+    for row in block.sort_values("place").itertuples():
+        held = set(row.held).union(slots[other] for other in row.near)
+        slots[row.place] = next(slot for slot in range(1, len(held) + 2) if slot not in held)
+    return pd.DataFrame({"place": list(slots), "slot": np.array(list(slots.values()), np.int32)})
+
+
+def exam_timetable(lines: DataFrame, block_courses: int = TIMETABLE_BLOCK) -> DataFrame:
+    """(course, n_students, n_clashes, slot): exam slots in which no student has two exams.
+
+    Two courses clash when a student takes both. Courses get their slots in order of clashes, most
+    first, ties by name, each the lowest slot that is still free for it; so no course could move to
+    a lower slot on its own. Students and clashes are joined and counted by Spark. The courses are
+    then placed in blocks of ``block_courses``: a block learns which slots the courses before it
+    hold, and one task settles the clashes within the block, at most half its size squared. An
+    empty table gives an empty timetable.
+    """
+    ship_library()
+    taken = _courses_taken(lines)
+    together = co_occurrence(taken, ["student"], "course", include_solo=False, distinct_members=True)
+    clashes = checkpointed(together.select(F.col("member_a").alias("course"), F.col("member_b").alias("other")))
+    students = taken.groupBy("course").agg(F.count(F.lit(1)).alias("n_students"))
+    counted = students.join(clashes.groupBy("course").agg(F.count(F.lit(1)).alias("n_clashes")), "course", "left").fillna(0, ["n_clashes"])
+    courses = checkpointed(with_sorted_position(counted, [F.col("n_clashes").desc(), F.col("course")], "place"))
+    places = broadcast_if_small(courses.select("course", "place"))
+    earlier = places.select(F.col("course").alias("other"), F.col("place").alias("before"))
+    earlier = checkpointed(clashes.join(places, "course").join(earlier, "other").filter("before < place").select("place", "before"))
+    slots = lines.sparkSession.createDataFrame([], "place long, slot int")
+    for start in range(0, courses.count(), block_courses):
+        block = courses.filter(F.col("place").between(start, start + block_courses - 1)).select("place")
+        clashing = earlier.join(F.broadcast(block), "place")
+        placed = slots.withColumnRenamed("place", "before")
+        held = clashing.join(placed, "before").groupBy("place").agg(F.collect_set("slot").alias("held"))
+        near = clashing.filter(F.col("before") >= start).groupBy("place").agg(F.collect_list("before").alias("near"))
+        known = block.join(held, "place", "left").join(near, "place", "left")
+        known = known.select("place", *[F.coalesce(c, F.array().cast(t)).alias(c) for c, t in (("held", "array<int>"), ("near", "array<long>"))])
+        slots = checkpointed(slots.union(known.groupBy().applyInPandas(_lowest_free_slots, "place long, slot int")))
+    return courses.join(slots, "place").select("course", "n_students", "n_clashes", "slot")
+
+
+EXAM_COUNTS_SQL = f"""
+WITH taken AS (
+  SELECT DISTINCT t[1] AS student, unnest(t[2:]) AS course FROM (SELECT {TOKENS_SQL} AS t FROM enrolment_lines)
+)
+SELECT a.course, count(DISTINCT a.student) AS n_students, count(DISTINCT b.course) AS n_clashes
+FROM taken a LEFT JOIN taken b ON a.student = b.student AND a.course <> b.course GROUP BY a.course
+"""
+
+
 # Jobs over a directory of Parquet tables: (spark, tables_dir) -> DataFrame.
 
 
@@ -140,3 +203,7 @@ def course_enrolment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def course_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return course_suggestions(_lines(spark, tables_dir))
+
+
+def exam_timetable_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exam_timetable(_lines(spark, tables_dir))

@@ -51,6 +51,29 @@ def test_suggestions_against_brute_force(spark):
     assert same_rows(found.collect(), wanted)
 
 
+@pytest.mark.parametrize(("folder", "block"), [("sf0.01", 2_000), ("odd", 7)])
+def test_timetable_keeps_its_laws(spark, data_dir, folder, block):
+    lines = load_table(spark, os.path.join(data_dir, folder), "enrolment_lines")
+    found = enrolment.exam_timetable(lines, block).collect()
+    counts = duck_for(os.path.join(data_dir, folder)).execute(enrolment.EXAM_COUNTS_SQL).fetchall()
+    assert same_rows([r[:3] for r in found], counts)
+    slots = {r["course"]: r["slot"] for r in found}
+    courses_of = defaultdict(set)
+    for r in enrolment.student_courses(lines).collect():
+        courses_of[r["student"]].add(r["course"])
+    clashing = defaultdict(set)
+    for courses in courses_of.values():
+        for course in courses:
+            clashing[course] |= courses - {course}
+    for course, slot in slots.items():
+        others = {slots[other] for other in clashing[course]}
+        assert slot not in others and set(range(1, slot)) <= others
+
+
+def test_timetable_of_an_empty_table(spark):
+    assert enrolment.exam_timetable(spark.createDataFrame([], "line string")).count() == 0
+
+
 def test_unreadable_log_times(spark):
     # Made-up log lines.
     good = "[Fri Feb 29 23:59:59 2020] [error] disk 12 full\nmore"

@@ -3,6 +3,7 @@ adaptive execution splits it across tasks."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -58,14 +59,14 @@ def _brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("block_members", [7, 10**9])
-def test_co_occurrence_exact_with_a_hot_group(spark, skew_settings, block_members):
+@pytest.mark.parametrize(("block_members", "task_pairs"), [(7, 10**9), (10**9, 10**9), (7, 100)])
+def test_co_occurrence_exact_with_a_hot_group(spark, skew_settings, block_members, task_pairs):
     rows = _rows()
     df = spark.createDataFrame(rows, "g int, m string").repartition(8)
-    pairs = co_occurrence(df, ["g"], "m", block_members=block_members)
+    pairs = co_occurrence(df, ["g"], "m", block_members=block_members, task_pairs=task_pairs)
     got = {(r[0], r[1]): r[2] for r in pairs.collect()}
     assert got == dict(_brute_force(rows))
-    shared = co_occurrence(df, ["g"], "m", distinct_members=True, block_members=block_members)
+    shared = co_occurrence(df, ["g"], "m", distinct_members=True, block_members=block_members, task_pairs=task_pairs)
     groups: dict = {}
     for g, m in rows:
         groups.setdefault(g, set()).add(m)
@@ -96,3 +97,14 @@ def test_counts_exact_with_a_hot_course(spark, skew_settings):
     expected = Counter(tok for (line,) in lines for tok in line.split()[1:])
     assert got == dict(expected)
     assert df.select(F.col("line")).count() == 3000
+
+
+def test_pairs_set_the_number_of_partitions(spark):
+    rows = [(g, m) for g in (None, "a", "b") for m in range(20)]
+    df = spark.createDataFrame(rows, "g string, m long")
+    pairs = co_occurrence(df, ["g"], "m", task_pairs=100)
+    assert {(r[0], r[1]): r[2] for r in pairs.collect()} == {(a, b): 3 for a in range(20) for b in range(20) if a != b}
+    # 1,200 pairs make 12 partitions on both sides, and the join needs no other shuffle.
+    plan = pairs._jdf.queryExecution().toString().split("Physical Plan")[1].split("Initial Plan")[0]
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "CartesianProduct" not in plan
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*_at[^\n]*ENSURE_REQUIREMENTS", plan)
