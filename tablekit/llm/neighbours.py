@@ -40,6 +40,8 @@ CELL_ROWS = 8_192
 LEAF_ROWS = 512
 MAX_CELLS = 4_096
 QUERIES_AT_ONCE = 2_048
+# Queries of one cell above this number are cut into blocks, which search the cell one by one.
+QUERY_BLOCK = 32_768
 
 
 def chi_square_bound(degrees: int, confidence: float) -> float:
@@ -164,21 +166,25 @@ def nearest_neighbours(table: DataFrame, query_filter: str, k: int, key: str = "
                 at = projection.vectors(np.stack(batch["vector"]))
                 yield batch.assign(cell=box_distances(at, lows, highs).argmin(axis=1))
 
-    def visits(first: bool):
+    def visits(first: bool, count: bool):
+        """The cells that each query visits, or only how many queries visit each cell."""
+
         def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for i in range(0, len(batch), QUERIES_AT_ONCE):
                     part = batch.iloc[i : i + QUERIES_AT_ONCE]
                     q = np.stack(part["vector"])
                     away = box_distances(projection.queries(q), lows, highs)
-                    own = away.argmin(axis=1)
-                    if first:
-                        yield part.assign(cell=own)
-                        continue
-                    near = away <= projection.radius(q, part["floor"].to_numpy())[:, None]
-                    near[np.arange(len(q)), own] = False
-                    at, cell = np.nonzero(near)
-                    yield part.iloc[at].assign(cell=cell)
+                    at, cell = np.arange(len(q)), away.argmin(axis=1)
+                    if not first:
+                        near = away <= projection.radius(q, part["floor"].to_numpy())[:, None]
+                        near[at, cell] = False
+                        at, cell = np.nonzero(near)
+                    if count:
+                        visited, n = np.unique(cell, return_counts=True)
+                        yield pd.DataFrame({"cell": visited, "n": n})
+                    else:
+                        yield part.iloc[at].assign(cell=cell)
 
         return route
 
@@ -198,13 +204,21 @@ def nearest_neighbours(table: DataFrame, query_filter: str, k: int, key: str = "
     # A cell that the sample made too large is cut into blocks, and its queries visit each.
     blocks = placed.groupBy("cell").agg(F.ceil(F.count("id") / (2 * CELL_ROWS)).cast("int").alias("blocks"))
     placed = placed.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    placed = placed.select("cell", "block", "id", "vector", F.lit(float("-inf")).alias("floor"), F.lit(False).alias("asks"))
+    told = ["id", "vector", F.lit(float("-inf")).alias("floor"), F.lit(False).alias("asks")]
 
     def found_by(queries: DataFrame, first: bool) -> DataFrame:
-        sent = queries.select("id", "vector", "floor").mapInPandas(visits(first), f"{columns}, floor double, cell long")
-        sent = sent.join(blocks, "cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        both = placed.union(sent.select("cell", "block", "id", "vector", "floor", F.lit(True)))
-        return both.groupBy("cell", "block").applyInPandas(search, "query_id long, vec_id long, score double")
+        asking = queries.select("id", "vector", "floor")
+        load = asking.mapInPandas(visits(first, True), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+        # Neither vectors nor queries of a group outgrow their blocks, so a task's memory is bounded.
+        plan = blocks.join(load, "cell").select("cell", "blocks", F.ceil(F.col("n") / QUERY_BLOCK).cast("int").alias("turns"))
+        plan = F.broadcast(checkpointed(plan))  # at most MAX_CELLS rows
+        sent = asking.mapInPandas(visits(first, False), f"{columns}, floor double, cell long").join(plan, "cell")
+        sent = sent.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        sent = sent.withColumn("turn", F.pmod(F.xxhash64("id"), "turns").cast("int"))
+        asked = placed.join(plan, "cell").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+        group = ["cell", "block", "turn"]
+        both = asked.select(*group, *told).union(sent.select(*group, "id", "vector", "floor", F.lit(True)))
+        return both.groupBy(*group).applyInPandas(search, "query_id long, vec_id long, score double")
 
     queries = vectors.filter(query_filter).withColumn("floor", F.lit(float("-inf")))
     near = checkpointed(best_of_each_query(found_by(queries, True), k))

@@ -9,7 +9,12 @@ radius go to one branch, the others to the other. By the triangle inequality,
 the two quarters of a pair have distances to the vantage point that differ by at
 most ``r``. Fingerprints that lie that close inside the boundary are therefore
 sent to both branches, and every pair meets in some leaf. All other pairs of
-branches are pruned. The leaves are the shards that Spark distributes, and in a
+branches are pruned.
+
+A tree of one quarter can only be so deep before its leaves hold single quarters.
+Larger tables use pairs of quarters: in at most ``3 * r + 2`` bits, at least two of
+the four quarters differ in at most ``r``, so each pair of quarters gets leaves
+that are split by one tree and then by the other. The leaves are the shards that Spark distributes, and in a
 leaf whole fingerprints are compared.
 """
 
@@ -18,7 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -161,9 +166,13 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     trees reaches the Spark driver.
     """
     ship_library()
-    margin = max_bits // QUARTERS
     rows = fps.count()
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log(max(1, rows) / LEAF_ROWS) / -math.log(BRANCH_SHARE))))
+    depth = max(0, math.ceil(math.log(max(1, rows) / LEAF_ROWS) / -math.log(BRANCH_SHARE)))
+    # So many quarters shape a leaf, and that many of each close pair's quarters surely lie within the margin.
+    together = 1 if depth <= MAX_DEPTH else 2
+    ways = list(combinations(range(QUARTERS), together))
+    margin = max_bits // (QUARTERS + 1 - together)
+    depth = min(MAX_DEPTH, math.ceil(depth / together))
     sample = fps.orderBy(F.xxhash64("fp"), "fp").limit(SAMPLE_ROWS).toPandas()["fp"].to_numpy(np.int64)
     rng = np.random.default_rng(SEED)
     tables = [leaf_table(grow(quarter(sample, q), depth, rng), margin) for q in range(QUARTERS)]
@@ -171,12 +180,16 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = batch["fp"].to_numpy(np.int64)
-            for q, (ends, found) in enumerate(tables):
-                own = quarter(values, q).astype(np.int64)
-                starts = np.where(own > 0, ends[own - 1], 0)
-                copies = ends[own] - starts
-                place = np.arange(copies.sum()) + np.repeat(starts - (np.cumsum(copies) - copies), copies)
-                yield pd.DataFrame({"leaf": found[place].astype(np.int64) * QUARTERS + q, "fp": np.repeat(values, copies)})
+            for way, quarters in enumerate(ways):
+                leaf, fp = np.zeros(len(values), np.int64), values
+                for q in quarters:
+                    ends, found = tables[q]
+                    own = quarter(fp, q).astype(np.int64)
+                    starts = np.where(own > 0, ends[own - 1], 0)
+                    copies = ends[own] - starts
+                    place = np.arange(copies.sum()) + np.repeat(starts - (np.cumsum(copies) - copies), copies)
+                    leaf, fp = np.repeat(leaf << (MAX_DEPTH + 1), copies) + found[place], np.repeat(fp, copies)
+                yield pd.DataFrame({"leaf": leaf * len(ways) + way, "fp": fp})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows["block"] == rows["i"]

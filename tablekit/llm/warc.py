@@ -29,7 +29,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 DEFAULT_DATE = "1970-01-01T00:00:00Z"
 GZIP = 31
 COMPRESSION = 4
-RECORDS_PER_ARCHIVE = 20_000
+# Records are written in chunks of about so many compressed bytes, and an archive is closed after so many chunks.
+CHUNK_BYTES = 4 << 20
+CHUNKS_PER_ARCHIVE = 32
 PIECE_BYTES = 1 << 16
 BATCH_BYTES = 8 << 20
 
@@ -84,6 +86,8 @@ def write_archives(
     the largest key is the response. A null payload is empty, a null url is
     written as about:blank, and rows that repeat the key and payload of a
     response are responses too. An empty table gives an archive without records.
+    Readers load an archive whole, so its size is bounded: it has at most
+    ``CHUNKS_PER_ARCHIVE`` chunks, each at most one record above ``CHUNK_BYTES``.
     """
     ship_library()
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
@@ -99,15 +103,20 @@ def write_archives(
     )
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The writer below ends every line with the zero byte that is left out of each chunk.
+        chunk = bytearray()
         for batch in batches:
-            columns = zip(batch["page"], batch["url"], batch["payload"], batch["original"], strict=True)
-            # The writer below ends every line with the zero byte that is left out here.
-            packed = [member(record(p, u, d, None if pd.isna(o) else o, date))[:-1] for p, u, d, o in columns]
-            yield pd.DataFrame({"packed": packed})
+            for p, u, d, o in zip(batch["page"], batch["url"], batch["payload"], batch["original"], strict=True):
+                chunk += member(record(p, u, d, None if pd.isna(o) else o, date))
+                if len(chunk) >= CHUNK_BYTES:
+                    yield pd.DataFrame({"packed": [bytes(chunk[:-1])]})
+                    chunk.clear()
+        if chunk:
+            yield pd.DataFrame({"packed": [bytes(chunk[:-1])]})
 
     # Spark's text writer stores the bytes of a string as they are, on any file system, and commits whole files.
     lines = rows.mapInPandas(pack, "packed binary").select(F.col("packed").cast("string").alias("value"))
-    lines.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    lines.write.option("lineSep", "\0").option("maxRecordsPerFile", CHUNKS_PER_ARCHIVE).text(path)
 
 
 class ArchiveReader:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import itertools
+import math
 import os
+import pathlib
 import random
 
 import numpy as np
@@ -12,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mix_by_source
+from tablekit.llm import simhash, warc
 from tablekit.llm.bpe import ID_TYPE, TreeEncoder, decode_ids, encode_texts, vocabulary_path
 from tablekit.llm.chat import ChatTemplate, chat_digests, escape, format_conversations, unescape
 from tablekit.llm.language_id import features, fit_language_model, predict_languages
@@ -98,6 +103,38 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("depth", [12, 2])
+def test_links_are_whole_over_many_leaves(spark, monkeypatch, depth):
+    """With few levels a tree, pairs of quarters shape the leaves."""
+    monkeypatch.setattr(simhash, "LEAF_ROWS", 40)
+    monkeypatch.setattr(simhash, "BLOCK_ROWS", 30)
+    monkeypatch.setattr(simhash, "MAX_DEPTH", depth)
+    rng = random.Random(8)
+    values = {rng.getrandbits(64) for _ in range(400)}
+    for value in list(values):
+        for bits in (1, 3, 4, 5):
+            values.add(value ^ sum(1 << b for b in rng.sample(range(64), bits)))
+    signed = np.array(sorted(values), np.uint64).view(np.int64)
+    links = simhash.near_links(spark.createDataFrame([(int(v),) for v in signed], "fp long")).collect()
+    near = np.bitwise_count(signed.view(np.uint64)[:, None] ^ signed.view(np.uint64)) <= 4
+    place = {int(v): i for i, v in enumerate(signed)}
+
+    def groups(pairs):
+        root = list(range(len(signed)))
+
+        def top(i):
+            while root[i] != i:
+                i = root[i]
+            return i
+
+        for a, b in pairs:
+            a, b = top(a), top(b)
+            root[max(a, b)] = min(a, b)
+        return [top(i) for i in range(len(signed))]
+
+    assert groups((place[r["node"]], place[r["parent"]]) for r in links) == groups(np.argwhere(near).tolist())
+
+
 def test_one_row_stays_of_each_group_whatever_the_keys(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
     rows = [(None, one), (None, two), (None, two), (7, three), (7, one), (7, one.upper()), (3, None), (7, "")]
@@ -121,6 +158,17 @@ def test_mix_reaches_its_targets(spark):
     assert repeat_by_copies(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+def test_preferred_documents_are_drawn_more_often(spark):
+    rows = [(i, "w " * (1 + i % 7), f"s{i % 2}", [2.0, 1.0, None, math.nan][i // 2 % 4]) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double")
+    mixed = mix_sources(docs, weights=(1.0, 1.0), total=16_000.0, preference="liked")
+    taken = mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r["taken"] - r["target"]) <= 7 for r in taken.collect())
+    liked = F.coalesce(F.col("liked") == 2.0, F.lit(False)).alias("liked")
+    drawn = {r["liked"]: r["n"] for r in mixed.groupBy(liked).agg(F.sum("copies").alias("n")).collect()}
+    assert 1.8 < drawn[True] / (drawn[False] / 3) < 2.2
+
+
 def test_mix_of_odd_and_empty_tables(odd_docs):
     assert mix_sources(odd_docs).count() == len(ODD_TEXTS)
     assert mix_sources(odd_docs.limit(0)).count() == 0
@@ -194,3 +242,19 @@ def test_archives_keep_every_page(spark, scratch_dir):
     assert {i: r["refers_to"] for i, r in found.items()} == {1: "2", 2: None, 3: "4", 4: None, 5: None, 6: None}
     assert all(bytes(found[i]["payload"]).decode() == (html or "") for i, _, html in rows if i in (2, 4, 5, 6))
     assert found[1]["payload_bytes"] == 4 and found[1]["payload_digest"] == found[2]["payload_digest"]
+
+
+def test_archives_are_closed_by_their_bytes(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(warc, "CHUNKS_PER_ARCHIVE", 2)
+    rng = random.Random(6)
+    rows = [(i, "u", "".join(rng.choices("abcdefgh", k=rng.randint(0, 30_000)))) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    write_archives(pages, scratch_dir + "/archives")
+    sizes = [f.stat().st_size for f in pathlib.Path(scratch_dir, "archives").glob("part-*")]
+    assert len(sizes) > 5 and max(sizes) < 2 * (20_000 + 30_000)
+    found = {int(r["page_id"]): r for r in read_archives(spark, scratch_dir + "/archives").collect()}
+    assert len(found) == len(rows)
+    for i, _, html in rows:
+        assert bytes(found[i]["payload"]).decode() == html
+        assert found[i]["payload_digest"] == base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from tablekit.llm import neighbours
 from tablekit.llm.neighbours import nearest_neighbours
 from tablekit.llm.topk import top_inner_products
 
@@ -44,3 +45,16 @@ def test_neighbours_reach_their_recall(spark):
     assert nearest_neighbours(table.limit(0), "id % 20 = 0", 20).count() == 0
     few = nearest_neighbours(table.filter("vec_id < 3"), "id = 0", 20).collect()
     assert [r["rank"] for r in few] == [1, 2]
+
+
+def test_neighbours_over_many_cells_leaves_and_blocks(spark, monkeypatch):
+    for name, value in {"CELL_ROWS": 40, "LEAF_ROWS": 8, "QUERIES_AT_ONCE": 4, "QUERY_BLOCK": 3}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    x, table = _table(spark)
+    sizes = []
+    searched = neighbours.kd_boxes
+    monkeypatch.setattr(neighbours, "kd_boxes", lambda points, rows: sizes.append(len(found := searched(points, rows))) or found)
+    pairs = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, "id % 4 = 0", 5).collect()}
+    assert sizes[0] >= 8
+    wanted = {(q, i) for q in range(0, 400, 4) for i in _expected(x, q, 5)}
+    assert len(pairs) == len(wanted) and len(pairs & wanted) >= 0.9 * len(wanted)
