@@ -82,8 +82,8 @@ def format_conversations(
     The rows of a conversation follow each other in the order of ``turn``; equal
     turns are ordered by role and text, and repeated rows are turns of their own.
     Null roles and texts count as empty. Turns out of order are written like
-    others, with the fault in their first segment. Conversations pass through a
-    task as a stream, so none has to fit in memory.
+    others, with the fault in their first segment. An empty table gives an empty result.
+    Conversations pass through a task as a stream, so none has to fit in memory.
     """
     ship_library()
     rows = turns.select(

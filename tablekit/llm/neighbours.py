@@ -144,7 +144,8 @@ def nearest_neighbours(table: DataFrame, query_filter: str, k: int, key: str = "
     other row is a candidate. Scores are inner products in double precision, and
     ties go to the smaller id. Vectors that are null, zero or hold null or
     non-finite components take no part; shorter ones count as filled up with
-    zeros. Only the sample that shapes the cells reaches the Spark driver.
+    zeros. An empty table gives an empty result. Only the sample that shapes the
+    cells reaches the Spark driver.
     """
     ship_library()
     dimensions = dimensions_of(table, vector)

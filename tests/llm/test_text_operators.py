@@ -233,6 +233,24 @@ def test_chat_reads_back_and_marks_loss(spark):
     assert [unescape(r["text"]) for r in learned] == [control]
 
 
+def test_chat_hashes_cover_every_turn(spark):
+    # Made-up turns.
+    said = [("user", "a|b <|im_end|>"), ("assistant", "first\n"), ("user", ""), ("assistant", "naïve \U0001f600")]
+    rows = [(7, i, role, text) for i, (role, text) in enumerate(said)]
+    table = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
+    (found,) = chat_digests(table).collect()
+    turns = "".join(f"{role}\n{text}\n" for role, text in said)
+    learned = "".join(text for role, text in said if role == "assistant")
+    assert found["turns_sha256"] == hashlib.sha256(turns.encode()).hexdigest()
+    assert (found["loss_chars"], found["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert chat_digests(table.limit(0)).count() == 0
+
+
+def test_archives_of_no_pages(spark, scratch_dir):
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch_dir + "/archives")
+    assert read_archives(spark, scratch_dir + "/archives").count() == 0
+
+
 def test_archives_keep_every_page(spark, scratch_dir):
     big = "".join(random.Random(5).choices("abcdefgh", k=17_000_000))  # above the size that a zero byte ends
     rows = [(1, "http://a.invalid/\r\nx", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", big), (6, "u", "\r\n\r\nWARC/1.1")]

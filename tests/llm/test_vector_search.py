@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from tablekit.llm import neighbours
+from tablekit.llm import neighbours, topk
 from tablekit.llm.neighbours import nearest_neighbours
 from tablekit.llm.topk import top_inner_products
 
@@ -36,6 +36,20 @@ def test_top_products_are_exact(spark):
     assert top_inner_products(table.limit(0), "id % 50 = 0", 5).count() == 0
 
 
+def test_top_products_over_many_blocks(spark, monkeypatch):
+    for name, value in {"BLOCK_VECTORS": 50, "BLOCK_QUERIES": 3, "SCORES_AT_ONCE": 200}.items():
+        monkeypatch.setattr(topk, name, value)
+    x, table = _table(spark)
+    whole = np.floor(256 * x)
+    found = {}
+    for r in top_inner_products(table, "id % 20 = 0", 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert found == {q: [(i, int(whole[q] @ whole[i])) for i in _expected(whole, q, 5)] for q in range(0, 400, 20)}
+    # With fewer vectors than places in the result there is no cutoff.
+    few = top_inner_products(table.filter("vec_id < 4"), "id = 0", 5).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in few] == [(i, int(whole[0] @ whole[i])) for i in _expected(whole[:4], 0, 5)]
+
+
 def test_neighbours_reach_their_recall(spark):
     x, table = _table(spark)
     found = nearest_neighbours(table, "id % 20 = 0", 20).collect()
