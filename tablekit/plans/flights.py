@@ -503,9 +503,16 @@ def delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_flight_rows(flights: DataFrame) -> DataFrame:
-    """Per (year, month): all rows, different rows, and whole-row copies of another row."""
-    distinct = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    months = distinct.groupBy(F.col("Year").alias("year"), F.col("Month").alias("month")).agg(
+    """Per (year, month): all rows, different rows, and whole-row copies of another row.
+
+    Rows are told apart by two 64-bit hashes, so that only these are shuffled, not all columns.
+    Among 10^12 rows, the chance that two different ones agree in both is below 10^-14.
+    """
+    # Hashes skip nulls, so where they are is hashed too.
+    values = [F.col(c) for c in flights.columns] + [F.isnull(c) for c in flights.columns]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (0, 1)]
+    distinct = flights.groupBy(F.col("Year").alias("year"), F.col("Month").alias("month"), *hashes).agg(F.count(F.lit(1)).alias("_copies"))
+    months = distinct.groupBy("year", "month").agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )
     return months.withColumn("n_copies", F.col("n_rows") - F.col("n_distinct"))

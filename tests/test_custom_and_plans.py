@@ -139,3 +139,10 @@ def test_co_workers_read_the_checkpointed_members(spark, data_dir):
     plan = _plan(shifts.shift_coworkers(lines))
     assert spark.sparkContext.getCheckpointDir()
     assert "FileScan" not in plan and "Scan ExistingRDD" in plan
+
+
+def test_duplicate_rows_tell_nulls_and_zeros_apart(spark):
+    values = [(None, 5.0), (5.0, None), (5.0, None), (0.0, 1.0), (-0.0, 1.0), (float("nan"), 1.0), (float("nan"), 1.0), (None, None)]
+    rows = spark.createDataFrame([(2021, 9, *v) for v in values], "Year int, Month int, DepDelay double, ArrDelay double")
+    (found,) = flights.duplicate_flight_rows(rows).collect()
+    assert found.asDict() == {"year": 2021, "month": 9, "n_rows": 8, "n_distinct": 5, "n_copies": 3}
