@@ -8,6 +8,7 @@ costs one partial row per task.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 
@@ -90,27 +91,37 @@ def _courses_taken(lines: DataFrame) -> DataFrame:
     return checkpointed(tokens.select(F.col("tokens")[0].alias("student"), courses.alias("course")).distinct())
 
 
-def course_suggestions(lines: DataFrame, k: int = 3) -> DataFrame:
+# Pairs of an own and another course that one task adds up to scores.
+TASK_SCORES = 2_000_000
+
+
+def course_suggestions(lines: DataFrame, k: int = 3, task_scores: int = TASK_SCORES) -> DataFrame:
     """(student, rank, course, score): the ``k`` best courses that a student doesn't take yet.
 
     A course scores the number of different students who take it together with each of the
     student's own courses, added up; ties go to the course that sorts first. Students with the same
     courses get the same suggestions, which are worked out once for each set of courses. A course
-    that most students take is one row of the table of pairs, however many they are.
+    that most students take is one row of the table of pairs, however many they are. A small table
+    of sets forms very many scores, so the sets are dealt to as many tasks as their scores need.
     """
     taken = _courses_taken(lines)
     together = checkpointed(co_occurrence(taken, ["student"], "course", include_solo=False, distinct_members=True))
     students = checkpointed(taken.groupBy("student").agg(F.array_sort(F.collect_set("course")).alias("own")))
     pairs = together.select(F.col("member_a").alias("with"), F.col("member_b").alias("course"), "n")
+    others = pairs.groupBy("with").agg(F.count(F.lit(1)).alias("others"))
+    sets = checkpointed(students.select("own").distinct().withColumn("set", F.monotonically_increasing_id()))
+    held = sets.select(F.explode("own").alias("with")).groupBy("with").agg(F.count(F.lit(1)).alias("sets"))
+    rows = held.join(others, "with").agg(F.sum(F.col("sets") * F.col("others"))).first()[0] or 0
     scores = (
-        students.select("own").distinct().select("own", F.explode("own").alias("with"))
+        sets.repartition(max(1, math.ceil(rows / task_scores)), "set")
+        .select("set", "own", F.explode("own").alias("with"))
         .join(broadcast_if_small(pairs), "with")
         .filter(~F.array_contains("own", F.col("course")))
-        .groupBy("own", "course").agg(F.sum("n").alias("score"))
+        .groupBy("set", "course").agg(F.sum("n").alias("score"))
     )
-    best = Window.partitionBy("own").orderBy(F.col("score").desc(), "course")
+    best = Window.partitionBy("set").orderBy(F.col("score").desc(), "course")
     suggested = scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return students.join(suggested, "own").select("student", "rank", "course", "score")
+    return students.join(sets, "own").join(suggested, "set").select("student", "rank", "course", "score")
 
 
 COURSE_SUGGESTIONS_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from statistics import median
@@ -30,6 +31,14 @@ def test_analysis_matches_sql(spark, data_dir, folder, analysis, table, sql):
     assert same_rows(analysis(load_table(spark, where, table)).collect(), duck_for(where).execute(sql).fetchall())
 
 
+def test_suggestions_are_dealt_by_the_scores_they_need(spark):
+    lines = spark.createDataFrame([(f"s{i} c{i % 7} c{i % 5} c{i % 11}",) for i in range(200)], "line string")
+    dealt = enrolment.course_suggestions(lines, task_scores=100)
+    asked = re.findall(r"hashpartitioning\(set#\d+L, (\d+)\), REPARTITION_BY_NUM", dealt._jdf.queryExecution().toString())
+    assert asked and int(asked[0]) > 20
+    assert sorted(dealt.collect()) == sorted(enrolment.course_suggestions(lines).collect())
+
+
 def test_suggestions_against_brute_force(spark):
     """Made-up enrolments: one course that nearly all take, ties, repeats and odd white space."""
     rng = random.Random(2)
