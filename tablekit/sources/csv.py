@@ -123,6 +123,13 @@ def read_csv_range(
     return picked.orderBy("_position").drop("_position")
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
-    """Write CSV files in the dialect the readers expect."""
-    df.write.options(**CSV_DIALECT).option("header", str(header).lower()).mode(mode).csv(path)
+def write_csv(
+    df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", compression: str = "none", file_rows: int = 0
+) -> None:
+    """Write CSV files in the dialect the readers expect.
+
+    A compressed file is read by one task, so ``file_rows`` should then limit the rows of a file
+    (0: no limit). The files of a partition follow each other in the order of its rows.
+    """
+    writer = df.write.options(**CSV_DIALECT).option("header", str(header).lower()).option("maxRecordsPerFile", file_rows)
+    writer.option("compression", compression).mode(mode).csv(path)

@@ -37,9 +37,13 @@ def write_lines(
     line_sep: str | None = None,
     partition_by: Sequence[str] = (),
     mode: str = "errorifexists",
+    file_rows: int = 0,
 ) -> None:
-    """Write one string column as text lines (optionally one folder per partition value)."""
-    writer = df.select(column, *partition_by).write.mode(mode)
+    """Write one string column as text lines (optionally one folder per partition value).
+
+    ``file_rows`` limits the lines of a file (0: no limit).
+    """
+    writer = df.select(column, *partition_by).write.mode(mode).option("maxRecordsPerFile", file_rows)
     if line_sep is not None:
         writer = writer.option("lineSep", line_sep)
     if partition_by:
