@@ -8,6 +8,7 @@ a class. Rare tokens share the last class, where only their counts decide.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,17 +45,33 @@ class Classes:
     rare: np.ndarray
 
 
-def group_tokens(counts: np.ndarray, windows: np.ndarray) -> Classes:
-    """Classes of equal size for the most frequent tokens, cut by which tokens they follow in ``windows``."""
+def frequent_tokens(counts: np.ndarray) -> np.ndarray:
+    """The most frequent tokens, which get a place in a class."""
     frequent = np.argsort(-counts, kind="stable")[: CLASSES * CLASS_SIZE]
-    frequent = frequent[counts[frequent] > 0]
-    place = np.full(len(counts), CLASSES * CLASS_SIZE, np.int32)
+    return frequent[counts[frequent] > 0]
+
+
+def count_follows(counts: np.ndarray, streams: Iterable[np.ndarray]) -> np.ndarray:
+    """How often each frequent token (row) follows on each other (column) in streams of tokens."""
+    frequent = frequent_tokens(counts)
+    size = len(frequent)
     number = np.full(len(counts), -1)
-    number[frequent] = np.arange(len(frequent))
-    before, after = number[windows[:, :-1].ravel()], number[windows[:, 1:].ravel()]
-    both = (before >= 0) & (after >= 0)
+    number[frequent] = np.arange(size)
+    total = np.zeros(size * size, np.int64)
+    for stream in streams:
+        found = number[stream]
+        before, after = found[..., :-1].ravel(), found[..., 1:].ravel()
+        both = (before >= 0) & (after >= 0)
+        total += np.bincount(after[both] * size + before[both], minlength=size * size)
+    return total.reshape(size, size)
+
+
+def group_tokens(counts: np.ndarray, follows: np.ndarray) -> Classes:
+    """Classes of equal size for the most frequent tokens, cut by which tokens they follow."""
+    frequent = frequent_tokens(counts)
+    place = np.full(len(counts), CLASSES * CLASS_SIZE, np.int32)
     size = len(frequent)
-    follows = np.bincount(after[both] * size + before[both], minlength=size * size).reshape(size, size).astype(np.float32)
+    follows = follows.astype(np.float32)
     follows = np.sqrt(follows / np.maximum(follows.sum(axis=1, keepdims=True), 1))
     values, vectors = np.linalg.eigh(follows @ follows.T) if size else (np.zeros(0), np.zeros((0, 0)))
     traits = vectors[:, ::-1][:, :8] * np.sqrt(np.maximum(values[::-1][:8], 0))
@@ -100,12 +117,17 @@ def new_network(classes: Classes, rng: np.random.Generator) -> Parameters:
     return {name: value.astype(np.float32) for name, value in p.items()}
 
 
+def turned(x: np.ndarray) -> np.ndarray:
+    """Each matrix transposed and laid out anew, which makes products much faster."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
 def attend(p: Parameters, places: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hidden states of windows of token places, the lead left out, and what the gradient needs."""
     x = p["tokens"][places]
     own = np.ascontiguousarray(x[:, LEAD:])
     ask, answer = own @ p["ask"], x @ p["answer"]
-    focus = ask @ np.ascontiguousarray(answer.transpose(0, 2, 1))
+    focus = ask @ turned(answer)
     focus += np.where(LATER, np.float32(-1e4), p["distance"][DISTANCE])
     np.exp(np.minimum(focus, 60, out=focus), out=focus)
     focus /= (focus @ np.ones(WINDOW, np.float32))[:, :, None]
@@ -176,22 +198,31 @@ def gradient(p: Parameters, places: np.ndarray, target: np.ndarray) -> Parameter
     flat_own = own.reshape(-1, EMBEDDED)
     g["own"], g["found"], g["bias"] = flat_own.T @ to_hidden, found.reshape(-1, EMBEDDED).T @ to_hidden, to_hidden.sum(axis=0)
     to_found = (to_hidden @ p["found"].T).reshape(found.shape)
-    to_focus = to_found @ x.transpose(0, 2, 1)
-    to_focus = focus * (to_focus - (to_focus * focus).sum(axis=2, keepdims=True))
+    to_focus = to_found @ turned(x)
+    to_focus -= ((to_focus * focus) @ np.ones(WINDOW, x.dtype))[:, :, None]
+    to_focus *= focus
     g["distance"] = np.bincount(DISTANCE.ravel(), to_focus.sum(axis=0).ravel(), WINDOW).astype(np.float32)
-    to_ask, to_answer = to_focus @ answer, to_focus.transpose(0, 2, 1) @ ask
+    to_ask, to_answer = to_focus @ answer, turned(to_focus) @ ask
     g["ask"] = flat_own.T @ to_ask.reshape(-1, KEYS)
     g["answer"] = x.reshape(-1, EMBEDDED).T @ to_answer.reshape(-1, KEYS)
-    to_x = focus.transpose(0, 2, 1) @ to_found + to_answer @ p["answer"].T
-    to_x[:, LEAD:] += (to_hidden @ p["own"].T).reshape(own.shape) + to_ask @ p["ask"].T
-    np.add.at(g["tokens"], places.ravel(), to_x.reshape(-1, EMBEDDED))
+    to_x = turned(focus) @ to_found
+    to_x += (to_answer.reshape(-1, KEYS) @ p["answer"].T).reshape(x.shape)
+    to_x[:, LEAD:] += (to_hidden @ p["own"].T + to_ask.reshape(-1, KEYS) @ p["ask"].T).reshape(own.shape)
+    order = np.argsort(places.ravel().astype(np.uint16), kind="stable")
+    tokens, firsts = np.unique(places.ravel()[order], return_index=True)
+    g["tokens"][tokens] = np.add.reduceat(to_x.reshape(-1, EMBEDDED)[order], firsts)
     return g
 
 
-def train(counts: np.ndarray, windows: np.ndarray, steps: int, batch: int = 64, rate: float = 0.005) -> tuple[Classes, Parameters]:
-    """Fit to rows of WINDOW + 1 successive token ids; without rows the counts alone decide."""
+def train(
+    counts: np.ndarray, windows: np.ndarray, steps: int, batch: int = 64, rate: float = 0.005, follows: np.ndarray | None = None
+) -> tuple[Classes, Parameters]:
+    """Fit to rows of WINDOW + 1 successive token ids; without rows the counts alone decide.
+
+    ``follows`` says which tokens follow on which, if more is known than the rows tell.
+    """
     rng = np.random.default_rng(SEED)
-    classes = group_tokens(counts, windows)
+    classes = group_tokens(counts, count_follows(counts, [windows]) if follows is None else follows)
     p = new_network(classes, rng)
     adam = Adam(p, rate)
     places = classes.place[windows]
@@ -202,6 +233,17 @@ def train(counts: np.ndarray, windows: np.ndarray, steps: int, batch: int = 64,
     return classes, p
 
 
+def learn_stream(classes: Classes, p: Parameters, adam: Adam, tokens: np.ndarray, batch: int = 256) -> int:
+    """Go on fitting ``p`` to a whole stream of token ids, each predicted once; the number of windows."""
+    starts = STRIDE * np.arange(max(0, -(-(len(tokens) - LEAD - 1) // STRIDE)))
+    place = np.append(classes.place[tokens], np.full(WINDOW, classes.place[-1]))
+    starts = np.random.default_rng(SEED).permutation(starts)
+    for i in range(0, len(starts), batch):
+        part = place[starts[i : i + batch, None] + np.arange(WINDOW + 1)]
+        adam.step(gradient(p, part[:, :-1], part[:, LEAD + 1 :]))
+    return len(starts)
+
+
 def score_stream(classes: Classes, p: Parameters, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The natural log probability of each text of a stream of token ids.
 

@@ -3,8 +3,10 @@
 Texts are read as words in lower case (A-Z only) with a single space before each.
 The words are counted over all texts to learn from. From these counts follow a
 base score, which takes every word by itself, and how frequent each token id is.
-On excerpts of the same texts a small attention model learns how ids follow on
-each other. It then scores every text in overlapping windows, each id once.
+A small attention model learns from all ids of the same texts how they follow on
+each other: it starts from excerpts, then every task goes on with its own texts, and
+what they have learned is averaged. The model then scores every text in overlapping
+windows, each id once.
 
 Most words of a text are among the most frequent ones, whose counts every task
 has. Only the others are joined with the table of all counts.
@@ -26,10 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.checkpoints import checkpointed, new_path
-from tablekit.llm.attention import LEAD, WINDOW, Classes, score_stream, train
+from tablekit.llm.attention import LEAD, WINDOW, Classes, count_follows, learn_stream, score_stream, train
 from tablekit.llm.common import held_out
 from tablekit.llm.pretokens import SPLIT, load_ranks
-from tablekit.llm.recurrent import Parameters
+from tablekit.llm.recurrent import Adam, Parameters
 from tablekit.operators.custom import ship_library
 from tablekit.sources.tables import load_table
 
@@ -42,11 +44,13 @@ COUNTED_WORDS = 500_000
 # Every task gets the counts of words that make up more than one in so many of all words. There can't
 # be more of them than that, and there are far fewer.
 COMMON_SHARE = 1 << 21
-# The attention model learns from so many texts, and from so many excerpts of each on average.
+# The attention model starts from so many texts, and from so many excerpts of each on average.
+# After that it learns from all texts at this rate.
 SAMPLE_TEXTS = 5_000
 EXCERPTS = 16
 STEPS = 3_000
-# Ids scored at a time, unless one text has more.
+RATE = 0.001
+# Ids learned from or scored at a time, unless one text has more.
 IDS_AT_ONCE = 1_000_000
 SEED = 9
 
@@ -108,25 +112,88 @@ def id_counts(counts: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
     return total
 
 
-def excerpts(texts: DataFrame, text: str, rows: int, ranks: dict[bytes, int], sample_texts: int) -> np.ndarray:
-    """Windows of successive ids from a sample of the texts, of a size that doesn't depend on theirs."""
+def encoded_texts(texts: DataFrame, text: str, ranks: dict[bytes, int]) -> DataFrame:
+    """(ids binary): the framed token ids of every text, computed once."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = IdEncoder(ranks)
         for batch in batches:
-            streams = [encoder.framed(words_of(value)) for value in batch["text"]]
-            if streams:
-                stream = np.concatenate((*streams, np.full(WINDOW + 1, encoder.end, np.int32)))
+            yield pd.DataFrame({"ids": [encoder.framed(words_of(value)).tobytes() for value in batch["text"]]})
+
+    path = new_path(texts.sparkSession, "encoded")
+    texts.select(F.coalesce(text, F.lit("")).alias("text")).mapInPandas(run, "ids binary").write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
+
+
+def streams_of(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """The ids of successive texts, about IDS_AT_ONCE at a time, unless one text has more."""
+    for batch in batches:
+        texts, size = [], 0
+        for ids in batch["ids"]:
+            texts.append(ids)
+            size += len(ids) // 4
+            if size >= IDS_AT_ONCE:
+                yield np.frombuffer(b"".join(texts), np.int32)
+                texts, size = [], 0
+        if texts:
+            yield np.frombuffer(b"".join(texts), np.int32)
+
+
+def follow_counts(encoded: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """How often each frequent id follows on each other in all texts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = count_follows(counts, streams_of(batches)).ravel()
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": found, "n": total[found]})
+
+    total = count_follows(counts, [])
+    found = encoded.mapInPandas(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    total.ravel()[found["pair"].to_numpy(int)] = found["n"]
+    return total
+
+
+def excerpts(encoded: DataFrame, rows: int, end: int, sample_texts: int) -> np.ndarray:
+    """Windows of successive ids to start from, of a number that doesn't depend on that of the texts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                stream = np.concatenate((np.frombuffer(b"".join(batch["ids"]), np.int32), np.full(WINDOW + 1, end, np.int32)))
                 rng = np.random.default_rng(zlib.crc32(stream.tobytes()))
-                starts = rng.integers(0, len(stream) - WINDOW, size=EXCERPTS * len(streams))
+                starts = rng.integers(0, len(stream) - WINDOW, size=EXCERPTS * len(batch))
                 yield pd.DataFrame({"ids": [stream[i : i + WINDOW + 1].tobytes() for i in starts]})
 
-    draw = F.pmod(F.xxhash64("text", F.lit(SEED)), F.lit(1 << 30)) / F.lit(1 << 30)
-    picked = texts.select(F.coalesce(text, F.lit("")).alias("text")).filter(draw < sample_texts / max(1, rows))
+    draw = F.pmod(F.xxhash64("ids", F.lit(SEED)), F.lit(1 << 30)) / F.lit(1 << 30)
+    picked = encoded.filter(draw < sample_texts / max(1, rows))
     found = sorted(picked.mapInPandas(run, "ids binary").toPandas()["ids"])
     return np.frombuffer(b"".join(found), np.int32).reshape(-1, WINDOW + 1)
 
 
+def learn_from_all(encoded: DataFrame, classes: Classes, network: Parameters, rate: float = RATE) -> Parameters:
+    """The weights after every id of all texts has been learned from.
+
+    Each task goes on from ``network`` with its own texts. The results are averaged, each as heavy
+    as the windows behind it.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = {name: value.copy() for name, value in network.items()}
+        adam = Adam(own, rate)
+        windows = sum(learn_stream(classes, own, adam, stream) for stream in streams_of(batches))
+        if windows:
+            weights = np.concatenate([value.ravel() for value in own.values()]).astype(float)
+            yield pd.DataFrame({"at": np.arange(len(weights)), "weight": weights * windows, "windows": windows})
+
+    learned = encoded.mapInPandas(run, "at int, weight double, windows long").groupBy("at")
+    found = learned.agg((F.sum("weight") / F.sum("windows")).alias("weight")).toPandas().sort_values("at")["weight"].to_numpy(np.float32)
+    if not len(found):
+        return network
+    ends = np.cumsum([value.size for value in network.values()])
+    parts = np.split(found, ends[:-1])
+    return {name: part.reshape(value.shape) for (name, value), part in zip(network.items(), parts, strict=True)}
+
+
 @dataclass
 class LanguageModel:
     """What the texts to learn from have taught: all word counts, the common ones, and the attention model."""
@@ -143,10 +210,12 @@ class LanguageModel:
 def fit_language_model(
     texts: DataFrame, vocabulary: str, text: str = "text", sample_texts: int = SAMPLE_TEXTS, steps: int = STEPS, common_share: int = COMMON_SHARE
 ) -> LanguageModel:
-    """Count the words of all ``texts`` and fit the attention model to excerpts of a bounded sample.
+    """Count the words of all ``texts`` and fit the attention model to all of their ids.
 
-    Without any texts, all ids are equally likely.
+    ``sample_texts`` and ``steps`` only say how the weights start. They depend a little on how the
+    texts are dealt to tasks. Without any texts, all ids are equally likely.
     """
+    ship_library()
     ranks = load_ranks(texts.sparkSession, vocabulary)
     counts = checkpointed(word_counts(texts, text))
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -154,7 +223,11 @@ def fit_language_model(
     common = dict(zip(map(bytes, top["word"]), top["n"].tolist(), strict=True))
     ends = counts.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common[END] = ends
-    classes, network = train(id_counts(counts, ranks), excerpts(texts, text, ends, ranks, sample_texts), steps)
+    found = id_counts(counts, ranks)
+    encoded = encoded_texts(texts, text, ranks)
+    windows = excerpts(encoded, ends, len(found) - 1, sample_texts)
+    classes, network = train(found, windows, steps, follows=follow_counts(encoded, found))
+    network = learn_from_all(encoded, classes, network)
     return LanguageModel(counts, tokens, words, common, ranks, classes, network)
 
 

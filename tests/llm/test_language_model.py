@@ -6,13 +6,14 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.llm.attention import HIDDEN, LEAD, attend, gradient, log_probabilities, score_stream, train
-from tablekit.llm.language_model import VOCABULARY_FILE, fit_language_model, score_texts, words_of
+from tablekit.llm.attention import HIDDEN, LEAD, attend, frequent_tokens, gradient, log_probabilities, score_stream, train
+from tablekit.llm.language_model import VOCABULARY_FILE, encoded_texts, fit_language_model, follow_counts, id_counts, score_texts, words_of
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,19 @@ def test_nothing_to_learn_from(docs, vocabulary):
     assert all(r["n_known"] == 0 and r["base_score"] == 0 for r in found.values())
 
 
+def test_every_text_is_learned_from(docs, vocabulary):
+    learned = docs.filter("doc_id < 250")
+    model = fit_language_model(learned, vocabulary, sample_texts=0)  # nothing to start from
+    assert np.abs(model.network["class"]).max() > 0
+    encoded = encoded_texts(learned, "text", model.ranks)
+    counts = id_counts(model.counts, model.ranks)
+    frequent = frequent_tokens(counts).tolist()
+    pairs = Counter(pair for r in encoded.collect() for pair in pairwise(np.frombuffer(r["ids"], np.int32).tolist()))
+    found = follow_counts(encoded, counts)
+    end = len(counts) - 1  # texts follow on each other in any order, with ends between them
+    assert all(found[j, i] == pairs[a, b] for i, a in enumerate(frequent) for j, b in enumerate(frequent) if (a, b) != (end, end))
+
+
 @pytest.fixture(scope="module")
 def trained():
     windows = np.random.default_rng(1).integers(0, 300, (50, 33))
