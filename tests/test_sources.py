@@ -122,6 +122,19 @@ def test_flight_csv_round_trip_is_exact(spark, data_dir, scratch_dir):
     assert table.exceptAll(back).count() == 0
 
 
+def test_zstd_files_are_small_and_read_back_exactly(spark, data_dir, scratch_dir):
+    table = load_table(spark, os.path.join(data_dir, "sf0.01"), "flights")
+    sizes = {}
+    for compression in ("gzip", "zstd"):
+        path = os.path.join(scratch_dir, compression)
+        write_csv(table, path, compression=compression, file_rows=5_000)
+        for multi_line in (False, True):
+            back = read_csv(spark, path, schema=table.schema, multi_line=multi_line)
+            assert back.exceptAll(table).count() == table.exceptAll(back).count() == 0
+        sizes[compression] = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-"))
+    assert sizes["zstd"] < 0.9 * sizes["gzip"]
+
+
 def test_short_ranges_read_only_their_files(spark, scratch_dir):
     spark.range(1_000).repartitionByRange(10, "id").write.option("header", "true").csv(f"{scratch_dir}/ids")
     rows = read_csv_range(spark, f"{scratch_dir}/ids", 150, 200, schema="id long")
