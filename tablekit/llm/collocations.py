@@ -59,13 +59,10 @@ class PairPlaces:
 
     def __init__(self) -> None:
         # Odd numbers stand for words and 0 for marks.
-        self.numbers = WordMemory(lambda word: xxhash.xxh64_intdigest(word) | 1, limit=COUNTED)
-        self.numbers[MARK] = 0
+        self.numbers = WordMemory(lambda word: 0 if word == MARK else xxhash.xxh64_intdigest(word) | 1, limit=COUNTED)
 
     def places(self, words: list[bytes], lang: str) -> tuple[np.ndarray, np.ndarray]:
         """For each word but the last: the place of it and the next, and whether both are words."""
-        if MARK not in self.numbers:  # the memory starts anew when full
-            self.numbers[MARK] = 0
         numbers = np.fromiter(map(self.numbers.__getitem__, words), np.uint64, len(words))
         mixed = numbers[:-1] * np.uint64(0x9E3779B97F4A7C15) + numbers[1:] + np.uint64(xxhash.xxh32_intdigest(lang))
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)

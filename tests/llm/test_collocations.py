@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.llm.collocations import collocations, tree_counts
+from tablekit.llm.collocations import COUNTED, collocations, tree_counts
 
 
 def plain(rows, min_count, top):
@@ -58,6 +58,14 @@ def test_equals_the_plain_version(spark, rows, group_rows):
     assert sorted(map(tuple, found)) == sorted(plain(rows, 8, 60))
 
 
+def test_marks_end_phrases_after_very_many_words(spark):
+    # A made-up text with more different words than a task remembers.
+    rows = [("en", " ".join(f"w{i}" for i in range(COUNTED)) + " old red, green." * 20)]
+    found = collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=8).collect()
+    assert [r["phrase"] for r in found] == ["old red"]
+    assert list(map(tuple, found)) == plain(rows, 8, 60)
+
+
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
