@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ REMEMBERED_BYTES = 16
 # Longest run of tokens that decoding joins in one step.
 LEAF_TOKENS = 4096
 REMEMBERED_SPANS = 200_000
+# Texts that a task holds as strings, with their ids, before it passes the ids on.
+TEXTS_AT_ONCE = 250
 
 # Stands for "no token" and lies above every rank.
 NO_RANK = 1 << 40
@@ -165,7 +168,10 @@ class TreeEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_word(self, word: str) -> bytes:
-        return b"".join(map(self.matches.__getitem__, SPLIT.findall(word)))
+        matches = SPLIT.findall(word)
+        if len(matches) == 1:
+            return self.encode_match(word)  # remembered as a word, so not as a match too
+        return b"".join(map(self.matches.__getitem__, matches))
 
     def encode(self, text: str) -> bytes:
         """The stored ids of a whole text; matches never merge with each other."""
@@ -191,13 +197,16 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
     """
     ship_library()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder(ranks)
         for batch in batches:
-            yield pd.DataFrame({key: batch[key], "ids": [encoder.encode(t) for t in batch["_text"]]})
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                keys, texts = batch.slice(start, TEXTS_AT_ONCE).columns
+                ids = pa.array([encoder.encode(t) for t in texts.to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([keys, ids], [key, "ids"])
 
     source = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    return source.mapInPandas(run, f"`{key}` {source.schema[key].dataType.simpleString()}, ids binary")
+    return source.mapInArrow(run, f"`{key}` {source.schema[key].dataType.simpleString()}, ids binary")
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> DataFrame:

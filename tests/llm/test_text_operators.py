@@ -60,6 +60,19 @@ def test_bpe_round_trip_of_odd_rows(odd_docs, ranks):
     assert encode_texts(odd_docs.limit(0), ranks).count() == 0
 
 
+def test_bpe_remembers_a_word_once(ranks):
+    own = TreeEncoder(ranks)
+    own.encode("once more, once")
+    assert own.words and not own.words.keys() & own.matches.keys()
+
+
+def test_bpe_of_many_texts_in_a_batch(spark, ranks):
+    docs = spark.range(0, 1_001, numPartitions=1).selectExpr("id AS doc_id", "if(id % 7 = 0, null, concat('text ', id)) AS text")
+    own = TreeEncoder(ranks)
+    found = {r["doc_id"]: bytes(r["ids"]) for r in encode_texts(docs, ranks).collect()}
+    assert found == {r["doc_id"]: own.encode(r["text"] or "") for r in docs.collect()}
+
+
 def test_token_counts_equal_all_segmentations():
     log_probabilities = {b"a": -1.5, b"b": -1.7, b"c": -2.1, b"ab": -2.9, b"bc": -2.2, b"abc": -4.05, b"ca": -3.3}
     trie, rng = UnigramTrie(log_probabilities, limit=40), random.Random(2)
