@@ -124,7 +124,7 @@ def turned(x: np.ndarray) -> np.ndarray:
 
 def attend(p: Parameters, places: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hidden states of windows of token places, the lead left out, and what the gradient needs."""
-    x = p["tokens"][places]
+    x = p["tokens"].take(places, axis=0)
     own = np.ascontiguousarray(x[:, LEAD:])
     ask, answer = own @ p["ask"], x @ p["answer"]
     focus = ask @ turned(answer)
@@ -139,8 +139,10 @@ def attend(p: Parameters, places: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    shares = np.exp(np.minimum(logits, 80))
-    return shares / shares.sum(axis=1, keepdims=True)
+    """Turn each row into shares, in place."""
+    np.exp(np.minimum(logits, 80, out=logits), out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
 
 
 def by_class(places: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -151,6 +153,16 @@ def by_class(places: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     return np.argsort(own, kind="stable"), [(c, slice(starts[c], ends[c])) for c in range(CLASSES) if ends[c] > starts[c]]
 
 
+def inside_logits(p: Parameters, hidden: np.ndarray, target: np.ndarray, classes: list[tuple[int, slice]]) -> np.ndarray:
+    """Logits of the places within each target's class. All is sorted by class, and rare targets are left out."""
+    count = classes[-1][1].stop if classes else 0
+    logits = np.empty((count, CLASS_SIZE), hidden.dtype)
+    for c, part in classes:
+        np.matmul(hidden[part], p["inside"][c], out=logits[part])
+    logits += p["inside_bias"].take(target[:count] // CLASS_SIZE, axis=0)
+    return logits
+
+
 def log_probabilities(p: Parameters, hidden: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log probability of each target's place, given the hidden state before it."""
     order, classes = by_class(target)
@@ -163,12 +175,8 @@ def log_probabilities(p: Parameters, hidden: np.ndarray, target: np.ndarray) ->
         return own - np.log(logits @ np.ones(logits.shape[1], np.float32))
 
     found = of(hidden @ p["class"] + p["class_bias"], target // CLASS_SIZE)
-    if classes:
-        logits = np.empty((classes[-1][1].stop, CLASS_SIZE), np.float32)
-        for c, part in classes:
-            np.matmul(hidden[part], p["inside"][c], out=logits[part])
-            logits[part] += p["inside_bias"][c]
-        found[: len(logits)] += of(logits, target[: len(logits)] % CLASS_SIZE)
+    logits = inside_logits(p, hidden, target, classes)
+    found[: len(logits)] += of(logits, target[: len(logits)] % CLASS_SIZE)
     result = np.empty_like(found)
     result[order] = found
     return result
@@ -186,14 +194,15 @@ def gradient(p: Parameters, places: np.ndarray, target: np.ndarray) -> Parameter
     g["class"], g["class_bias"] = flat.T @ off, off.sum(axis=0)
     to_hidden = off @ p["class"].T
     order, classes = by_class(target)
+    states, target = flat.take(order, axis=0), target[order]
+    off = softmax(inside_logits(p, states, target, classes))
+    off[np.arange(len(off)), target[: len(off)] % CLASS_SIZE] -= 1
+    off /= n
+    back = np.zeros_like(states)
     for c, part in classes:
-        at = order[part]
-        states = flat[at]
-        off = softmax(states @ p["inside"][c] + p["inside_bias"][c])
-        off[np.arange(len(at)), target[at] % CLASS_SIZE] -= 1
-        off /= n
-        g["inside"][c], g["inside_bias"][c] = states.T @ off, off.sum(axis=0)
-        to_hidden[at] += off @ p["inside"][c].T
+        g["inside"][c], g["inside_bias"][c] = states[part].T @ off[part], off[part].sum(axis=0)
+        np.matmul(off[part], p["inside"][c].T, out=back[part])
+    to_hidden += back.take(np.argsort(order, kind="stable"), axis=0)
     to_hidden *= flat > 0
     flat_own = own.reshape(-1, EMBEDDED)
     g["own"], g["found"], g["bias"] = flat_own.T @ to_hidden, found.reshape(-1, EMBEDDED).T @ to_hidden, to_hidden.sum(axis=0)
@@ -210,7 +219,7 @@ def gradient(p: Parameters, places: np.ndarray, target: np.ndarray) -> Parameter
     to_x[:, LEAD:] += (to_hidden @ p["own"].T + to_ask.reshape(-1, KEYS) @ p["ask"].T).reshape(own.shape)
     order = np.argsort(places.ravel().astype(np.uint16), kind="stable")
     tokens, firsts = np.unique(places.ravel()[order], return_index=True)
-    g["tokens"][tokens] = np.add.reduceat(to_x.reshape(-1, EMBEDDED)[order], firsts)
+    g["tokens"][tokens] = np.add.reduceat(to_x.reshape(-1, EMBEDDED).take(order, axis=0), firsts)
     return g
 
 
